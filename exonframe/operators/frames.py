@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from exonframe.functions.strings import FLANK_SYMBOL, ascii_upper
 
-DEFAULT_CHUNK = 512
+# Positions per chunk: short chunks keep each frame's substring walk short,
+# at the cost of 2r repeated characters per chunk.
+DEFAULT_CHUNK = 128
 
 
 def check_radius(r: int) -> None:
@@ -32,8 +34,8 @@ def padded(sequence: Column | str, r: int) -> Column:
 
 
 def chars(text: Column) -> Column:
-    """A string as an array of one-character strings (code points)."""
-    return F.regexp_extract_all(text, F.lit("(?s)."), 0)
+    """A string as an array of one-character strings (code points, never split halves)."""
+    return F.split(text, "")
 
 
 def frame_chunks(

@@ -334,7 +334,7 @@ def per_gene_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def predicted_gene_masks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the fitted stages, load them in a new session and predict a mask per test gene.
 
-    Predicted characters are assembled per chunk of 512 positions first and
+    Predicted characters are assembled per chunk of positions first and
     then per gene, so no single sort sees all positions of a long gene.
     """
     path = work_dir(spark, "pipeline")
