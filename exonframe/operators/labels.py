@@ -91,15 +91,15 @@ def plus_segments(df: DataFrame, text_col: str, keys: list[str]) -> DataFrame:
     Runs are exploded to small integer rows and positioned with a running sum
     over the runs of one text, so no text is copied per run.
     """
-    exploded = df.select(*keys, F.posexplode(run_lengths(F.col(text_col))).alias("k", "run"))
-    w = Window.partitionBy(*keys).orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
+    exploded = df.select(*keys, F.posexplode(run_lengths(F.col(text_col))).alias("_run_idx", "_run"))
+    w = Window.partitionBy(*keys).orderBy("_run_idx").rowsBetween(Window.unboundedPreceding, -1)
     placed = exploded.select(
         *keys,
-        F.coalesce(F.sum("run.len").over(w), F.lit(0)).alias("seg_start"),
-        F.col("run.len").alias("seg_length"),
-        F.col("run.plus").alias("plus"),
+        F.coalesce(F.sum("_run.len").over(w), F.lit(0)).alias("seg_start"),
+        F.col("_run.len").alias("seg_length"),
+        F.col("_run.plus").alias("_plus"),
     )
-    return placed.filter("plus").select(
+    return placed.filter("_plus").select(
         *keys,
         F.col("seg_start").cast("int").alias("seg_start"),
         (F.col("seg_start") + F.col("seg_length")).cast("int").alias("seg_end"),
