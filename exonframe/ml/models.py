@@ -14,7 +14,8 @@ from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes, NaiveB
 from pyspark.ml.feature import StringIndexer, StringIndexerModel
 from pyspark.sql import DataFrame
 
-from exonframe.ml.indexer import SequenceIndexer, SequenceIndexerModel
+from exonframe.ml.indexer import SequenceIndexer, SequenceIndexerModel, rank_tokens
+from exonframe.operators import frames as FR
 
 FEATURES = "features"
 INDEXED = "indexed_features"
@@ -57,11 +58,36 @@ def decision_tree(max_depth: int = 10, seed: int = 42) -> DecisionTreeClassifier
     )
 
 
-def classifier_pipeline(max_depth: int = 10, seed: int = 42, handle_invalid: str = "error") -> Pipeline:
-    return Pipeline(stages=[sequence_indexer(handle_invalid), label_indexer(), naive_bayes(), decision_tree(max_depth, seed)])
+def indexer_from_genes(train_genes: DataFrame, r: int, handle_invalid: str = "error") -> SequenceIndexerModel:
+    """The sequence indexer the training frames of ``train_genes`` would fit, counted without building them.
+
+    Token counts come from :func:`frames.frame_token_counts`, which equal the
+    counts over all frames; ranks follow :func:`indexer.rank_tokens`. Only the
+    vocabulary, one row per distinct symbol, reaches the driver.
+    """
+    rows = rank_tokens(FR.frame_token_counts(train_genes, r)).orderBy("code").select("token").collect()
+    if not rows:
+        raise ValueError("cannot fit a sequence indexer on no rows: the training data is empty")
+    return SequenceIndexerModel(
+        labels=[row["token"] for row in rows], inputCol=FEATURES, outputCol=INDEXED, handleInvalid=handle_invalid
+    )
+
+
+def classifier_pipeline(
+    max_depth: int = 10, seed: int = 42, handle_invalid: str = "error", indexer: SequenceIndexerModel | None = None
+) -> Pipeline:
+    """Indexer, label coder, Naive Bayes and tree; a given fitted ``indexer`` is used as it is."""
+    first = indexer if indexer is not None else sequence_indexer(handle_invalid)
+    return Pipeline(stages=[first, label_indexer(), naive_bayes(), decision_tree(max_depth, seed)])
 
 
-def fit(train_frames: DataFrame, max_depth: int = 10, seed: int = 42, handle_invalid: str = "error") -> PipelineModel:
+def fit(
+    train_frames: DataFrame,
+    max_depth: int = 10,
+    seed: int = 42,
+    handle_invalid: str = "error",
+    indexer: SequenceIndexerModel | None = None,
+) -> PipelineModel:
     """Fit all four stages on training frames, held in memory (spilling to disk) for the fit.
 
     The tree makes one pass over its input per level; without persisting, each
@@ -72,7 +98,7 @@ def fit(train_frames: DataFrame, max_depth: int = 10, seed: int = 42, handle_inv
     try:
         if cached.limit(1).count() == 0:
             raise ValueError("no training frames: the training split is empty")
-        return classifier_pipeline(max_depth, seed, handle_invalid).fit(cached)
+        return classifier_pipeline(max_depth, seed, handle_invalid, indexer).fit(cached)
     finally:
         cached.unpersist()
 

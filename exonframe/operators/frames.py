@@ -39,30 +39,44 @@ def chars(text: Column) -> Column:
 
 
 def frame_chunks(
-    genes: DataFrame, r: int, chunk: int = DEFAULT_CHUNK, keys: list[str] | None = None
+    genes: DataFrame,
+    r: int,
+    chunk: int = DEFAULT_CHUNK,
+    keys: list[str] | None = None,
+    with_labels: bool = True,
 ) -> DataFrame:
     """``keys + (chunk_idx, n_pos, window, labels)``: per chunk, the padded text its
-    frames read and the labels of its positions. Needs columns ``sequence`` and ``mask``."""
+    frames read and the labels of its positions. Needs columns ``sequence`` and,
+    unless ``with_labels`` is false (``labels`` is then null), ``mask``."""
     check_radius(r)
-    keys = keys or ["record_key", "gene_id"]
+    keys = ["record_key", "gene_id"] if keys is None else keys
     extra = (2 * r + chunk - 1) // chunk
     pat = F.lit(f"(?s).{{1,{chunk}}}")
     pieces = F.regexp_extract_all(padded("sequence", r), pat, 0)
-    labels = F.regexp_extract_all(F.col("mask"), pat, 0)
-    n_chunks = F.ceil(F.length("sequence") / F.lit(chunk)).cast("int")
+    labels = F.regexp_extract_all(F.col("mask"), pat, 0) if with_labels else F.lit(None).cast("array<string>")
+    n_chunks = F.ceil(F.col("L") / F.lit(chunk)).cast("int")
+
+    def window(i: Column) -> Column:
+        # Piece i and the next ``extra`` pieces, by index: slicing would copy the gene's whole array per chunk.
+        following = [F.coalesce(F.try_element_at("pieces", i + 1 + k), F.lit("")) for k in range(extra + 1)]
+        return F.substring(F.concat(*following), 1, chunk + 2 * r)
+
     per_chunk = F.transform(
         F.sequence(F.lit(0), n_chunks - 1),
         lambda i: F.struct(
             i.alias("chunk_idx"),
-            F.substring(F.array_join(F.slice("pieces", i + 1, 1 + extra), ""), 1, chunk + 2 * r).alias("window"),
-            F.element_at("labels", i + 1).alias("labels"),
+            F.least(F.lit(chunk), F.col("L") - i * chunk).alias("n_pos"),
+            window(i).alias("window"),
+            F.try_element_at("labels", i + 1).alias("labels"),
         ),
     )
+    # The length is taken once per gene, before the generator: an expression on
+    # ``sequence`` after it would carry the whole gene into every chunk row.
     return (
         genes.filter(F.length("sequence") > 0)
-        .select(*keys, "sequence", pieces.alias("pieces"), labels.alias("labels"))
-        .select(*keys, F.length("sequence").alias("L"), F.inline(per_chunk))
-        .select(*keys, "chunk_idx", F.length("labels").alias("n_pos"), "window", "labels")
+        .select(*keys, F.length("sequence").alias("L"), pieces.alias("pieces"), labels.alias("labels"))
+        .select(*keys, F.inline(per_chunk))
+        .select(*keys, "chunk_idx", "n_pos", "window", "labels")
     )
 
 
@@ -94,3 +108,19 @@ def frames(
         (text.alias("frame_text") if as_text else chars(text).alias("features")),
         F.substring("labels", j + 1, 1).alias("label"),
     )
+
+
+def frame_token_counts(genes: DataFrame, r: int, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """``(token, n)``: how often each symbol occurs over all frames of ``genes``, without building frames.
+
+    The character at index ``m`` of a chunk's window lies in frames
+    ``max(0, m - 2r) .. min(n_pos - 1, m)`` of that chunk, so it is counted once
+    with that many frames as its weight. This explodes about ``chunk + 2r``
+    characters per chunk instead of ``2r + 1`` per position, and the partial
+    aggregation folds them per task before the shuffle. Needs ``sequence`` only.
+    """
+    ch = frame_chunks(genes, r, chunk, keys=[], with_labels=False).select("n_pos", "window")
+    m = F.col("m")
+    weight = F.least(F.col("n_pos") - 1, m) - F.greatest(F.lit(0), m - 2 * r) + 1
+    exploded = ch.select("n_pos", F.posexplode(chars(F.col("window"))).alias("m", "token"))
+    return exploded.groupBy("token").agg(F.sum(weight).cast("long").alias("n"))

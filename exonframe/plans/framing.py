@@ -33,6 +33,11 @@ def gene_frames(spark: SparkSession, data_dir: str, r: int = RADIUS) -> DataFram
     return FR.frames(labelling.valid_masked(spark, data_dir), r)
 
 
+def train_genes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid genes of the training split (no masks: for counts that need sequences only)."""
+    return sampling.train_genes(loading.load_valid_genes(spark, data_dir))
+
+
 def split_frames(masked: DataFrame, which: str, r: int = RADIUS, as_text: bool = False) -> DataFrame:
     """Frames of the 'train' or 'test' genes of ``masked`` (valid genes with masks)."""
     part = sampling.train_genes(masked) if which == "train" else sampling.test_genes(masked)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from exonframe.functions.strings import count_chars
 from exonframe.ml import models as M
-from exonframe.ml.indexer import SequenceIndexer, SequenceIndexerModel
+from exonframe.ml.indexer import SequenceIndexer, SequenceIndexerModel, rank_tokens
 from exonframe.operators import frames as FR
 from exonframe.operators import labels as LB
 from exonframe.operators import sampling
@@ -32,13 +32,17 @@ def _fitted_key(spark: SparkSession, data_dir: str, *params) -> tuple:
 def fit_indexer(spark: SparkSession, data_dir: str, handle_invalid: str = "error") -> SequenceIndexerModel:
     key = _fitted_key(spark, data_dir, "indexer", handle_invalid)
     if key not in _FITTED:
-        _FITTED[key] = M.sequence_indexer(handle_invalid).fit(framing.train_frames(spark, data_dir))
+        _FITTED[key] = M.indexer_from_genes(framing.train_genes(spark, data_dir), framing.RADIUS, handle_invalid)
     return _FITTED[key]
 
 
 def fit_sequence_indexer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The learned vocabulary ``(token, n, code)``, computed as a distributed count."""
-    return M.sequence_indexer().vocabulary_table(framing.train_frames(spark, data_dir))
+    """The learned vocabulary ``(token, n, code)`` of the training frames, as a distributed count.
+
+    Counts are taken per chunk of each training gene with frame multiplicities
+    as weights, which equals counting over every frame without building them.
+    """
+    return rank_tokens(FR.frame_token_counts(framing.train_genes(spark, data_dir), framing.RADIUS))
 
 
 def _indexed(coded: DataFrame) -> DataFrame:
@@ -191,7 +195,8 @@ def fit_models(spark: SparkSession, data_dir: str, max_depth: int = 10, seed: in
     """The four stages fitted on the training frames, memoised per application, data and settings."""
     key = _fitted_key(spark, data_dir, "pipeline", max_depth, seed, r)
     if key not in _FITTED:
-        _FITTED[key] = M.fit(framing.train_frames(spark, data_dir, r), max_depth, seed)
+        indexer = M.indexer_from_genes(framing.train_genes(spark, data_dir), r)
+        _FITTED[key] = M.fit(framing.train_frames(spark, data_dir, r), max_depth, seed, indexer=indexer)
     return _FITTED[key]
 
 
@@ -256,17 +261,22 @@ def decision_tree_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def first_scored(pipeline, frames: DataFrame, n: int = 20) -> DataFrame:
+    """The first ``n`` frames by gene, record and position, scored.
+
+    Scoring is per row, so the top ``n`` are taken first (a per-task top-k and
+    one merge of ``n`` rows per task) and only those are scored.
+    """
+    first = frames.orderBy("gene_id", "record_key", "pos").limit(n)
+    return pipeline.transform(first).select(
+        "gene_id", "record_key", "pos", F.array_join("features", "").alias("features_text"),
+        "indexed_label", "nb_prediction", "dt_prediction",
+    ).orderBy("gene_id", "record_key", "pos")
+
+
 def prediction_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    scored = score(spark, data_dir)
-    return (
-        scored.select(
-            "gene_id", "record_key", "pos", F.array_join("features", "").alias("features_text"),
-            "indexed_label", "nb_prediction", "dt_prediction",
-        )
-        .orderBy("gene_id", "record_key", "pos")
-        .limit(n)
-        .select("record_key", "pos", "features_text", "indexed_label", "nb_prediction", "dt_prediction")
-    )
+    preview = first_scored(fit_models(spark, data_dir), framing.test_frames(spark, data_dir), n)
+    return preview.select("record_key", "pos", "features_text", "indexed_label", "nb_prediction", "dt_prediction")
 
 
 def _per_model(scored: DataFrame) -> DataFrame:

@@ -219,3 +219,15 @@ def test_indexer_ranks_and_invalid_modes(spark):
     assert [list(r["codes"]) for r in skip.collect()] == [[0.0, 3.0, 2.0]]
     with pytest.raises(Exception):
         model.transform(test).collect()
+
+
+@pytest.mark.parametrize("r,chunk", [(0, 128), (2, 3), (10, 7), (10, 128)])
+def test_frame_token_counts_equal_counts_over_frames(spark, r, chunk):
+    genes = spark.createDataFrame([(s,) for s in ODD_SEQUENCES], "sequence string")
+    got = {row["token"]: row["n"] for row in FR.frame_token_counts(genes, r, chunk).collect()}
+    want: dict[str, int] = {}
+    for s in ODD_SEQUENCES:
+        for _, feats, _ in py_frames(s, "-" * len(s), r):
+            for t in feats:
+                want[t] = want.get(t, 0) + 1
+    assert got == want
