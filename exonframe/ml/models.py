@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import StringIndexer, StringIndexerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from exonframe.ml.indexer import SequenceIndexer, SequenceIndexerModel, rank_tokens
+from exonframe.functions.strings import count_chars
 from exonframe.operators import frames as FR
 
 FEATURES = "features"
@@ -73,6 +75,33 @@ def indexer_from_genes(train_genes: DataFrame, r: int, handle_invalid: str = "er
     )
 
 
+def label_table(masked_genes: DataFrame) -> DataFrame:
+    """``(label, n, code)`` over all frames of ``masked_genes``, from per-gene mask counts.
+
+    A gene has one frame per base, labelled by its mask, so label counts are
+    sums of mask lengths and '+' counts; no frame is built. Codes follow the
+    label coder: commonest first, equal counts ordered by label.
+    """
+    totals = masked_genes.select(F.length("mask").alias("all"), count_chars("mask", "+").alias("plus")).agg(
+        F.sum("plus").alias("p"), F.sum(F.col("all") - F.col("plus")).alias("m")
+    )
+    counts = totals.select(
+        F.inline(F.array(F.struct(F.lit("+").alias("label"), F.col("p").alias("n")), F.struct(F.lit("-").alias("label"), F.col("m").alias("n"))))
+    ).filter(F.col("n") > 0)
+    w = Window.orderBy(F.desc("n"), F.asc("label"))
+    return counts.select("label", F.col("n").cast("long").alias("n"), (F.row_number().over(w) - 1).cast("double").alias("code"))
+
+
+def label_coder_from_genes(masked_genes: DataFrame) -> StringIndexerModel:
+    """The label coder the training frames of ``masked_genes`` would fit, from :func:`label_table`."""
+    rows = label_table(masked_genes).orderBy("code").select("label").collect()
+    if not rows:
+        raise ValueError("no training frames: the training split is empty")
+    return StringIndexerModel.from_labels(
+        [row["label"] for row in rows], inputCol=LABEL, outputCol=INDEXED_LABEL, handleInvalid="error"
+    )
+
+
 def classifier_pipeline(
     max_depth: int = 10, seed: int = 42, handle_invalid: str = "error", indexer: SequenceIndexerModel | None = None
 ) -> Pipeline:
@@ -87,20 +116,27 @@ def fit(
     seed: int = 42,
     handle_invalid: str = "error",
     indexer: SequenceIndexerModel | None = None,
+    label_coder: StringIndexerModel | None = None,
 ) -> PipelineModel:
-    """Fit all four stages on training frames, held in memory (spilling to disk) for the fit.
+    """Fit the four stages in order on training frames; given fitted coders are used as they are.
 
-    The tree makes one pass over its input per level; without persisting, each
-    pass would rebuild the frames from the export lines. A lost cached block is
-    rebuilt from lineage.
+    The frames are coded once and the coded rows (a vector of codes and a
+    label code) are persisted, memory spilling to disk, for Naive Bayes (one
+    pass) and the tree (several passes before it bins and caches its own
+    input). Caching codes rather than frames spares every pass the symbol
+    lookups. A lost cached block is rebuilt from lineage.
     """
-    cached = train_frames.persist()
+    seq = indexer if indexer is not None else sequence_indexer(handle_invalid).fit(train_frames)
+    labels = label_coder if label_coder is not None else label_indexer().fit(train_frames)
+    coded = labels.transform(seq.transform(train_frames)).select(INDEXED, INDEXED_LABEL).persist()
     try:
-        if cached.limit(1).count() == 0:
+        if coded.limit(1).count() == 0:
             raise ValueError("no training frames: the training split is empty")
-        return classifier_pipeline(max_depth, seed, handle_invalid, indexer).fit(cached)
+        nb = naive_bayes().fit(coded)
+        tree = decision_tree(max_depth, seed).fit(coded)
     finally:
-        cached.unpersist()
+        coded.unpersist()
+    return PipelineModel(stages=[seq, labels, nb, tree])
 
 
 def stages(model: PipelineModel) -> tuple[SequenceIndexerModel, StringIndexerModel, NaiveBayesModel, object]:

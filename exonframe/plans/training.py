@@ -7,7 +7,7 @@ frames (``count_if`` ratios), not one action per metric.
 from __future__ import annotations
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exonframe.functions.strings import count_chars
@@ -104,16 +104,7 @@ def index_frames_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label codes by training frequency, from per-gene label counts (no frames exploded)."""
-    masked = sampling.train_genes(labelling.valid_masked(spark, data_dir))
-    per_gene = masked.select(
-        F.length("mask").alias("all"), count_chars("mask", "+").alias("plus")
-    )
-    totals = per_gene.agg(F.sum("plus").alias("p"), F.sum(F.col("all") - F.col("plus")).alias("m"))
-    counts = totals.select(
-        F.inline(F.array(F.struct(F.lit("+").alias("label"), F.col("p").alias("n")), F.struct(F.lit("-").alias("label"), F.col("m").alias("n"))))
-    ).filter(F.col("n") > 0)
-    w = Window.orderBy(F.desc("n"), F.asc("label"))
-    return counts.select("label", F.col("n").cast("long").alias("n"), (F.row_number().over(w) - 1).cast("double").alias("code"))
+    return M.label_table(sampling.train_genes(labelling.valid_masked(spark, data_dir)))
 
 
 def indexer_params_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +187,8 @@ def fit_models(spark: SparkSession, data_dir: str, max_depth: int = 10, seed: in
     key = _fitted_key(spark, data_dir, "pipeline", max_depth, seed, r)
     if key not in _FITTED:
         indexer = M.indexer_from_genes(framing.train_genes(spark, data_dir), r)
-        _FITTED[key] = M.fit(framing.train_frames(spark, data_dir, r), max_depth, seed, indexer=indexer)
+        coder = M.label_coder_from_genes(sampling.train_genes(labelling.valid_masked(spark, data_dir)))
+        _FITTED[key] = M.fit(framing.train_frames(spark, data_dir, r), max_depth, seed, indexer=indexer, label_coder=coder)
     return _FITTED[key]
 
 
