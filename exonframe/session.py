@@ -22,6 +22,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def shared_checkpoints(spark: SparkSession) -> None:
+    """Let ``DataFrame.checkpoint`` write to the folder the cluster names.
+
+    Where the session names none, as in a local trial, checkpoints go under the warehouse folder,
+    which every executor can reach as well.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        root = spark.conf.get(CHECKPOINT_KEY, None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
+        context.setCheckpointDir(root)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint root, unique to this call."""
     return os.path.join(checkpoint_root(spark), "exonframe", f"{name}-{uuid.uuid4().hex}")
