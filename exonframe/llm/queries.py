@@ -7,8 +7,10 @@ finding, over the whole table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from exonframe.llm import decontamination, quality_rules, simhash
+from exonframe.llm import decontamination, quality_rules, sentence_pieces, simhash, token_records
+from exonframe.session import work_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,3 +30,29 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark question, with the question."""
     return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of SentencePiece codes, with digests of the codes and of the decoded text."""
+    model = sentence_pieces.model_file(tokenizer_dir)
+    coded = sentence_pieces.encode_and_decode(_table(spark, data_dir, "documents"), model)
+    return coded.select(
+        "doc_id",
+        F.size("piece_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("piece_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_token_records(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Writes all documents as token records to the shared folder and reads them back.
+
+    Per document: where its ids start among those of all documents, how many they are, and their CRC-32.
+    """
+    folder = work_dir(spark, "token-records")
+    tokenizer = token_records.tokenizer_file(tokenizer_dir)
+    files = token_records.write_records(_table(spark, data_dir, "documents"), tokenizer, folder, end_id=2)
+    records = token_records.read_records(spark, folder, files)
+    return records.select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
