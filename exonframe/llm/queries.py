@@ -6,10 +6,19 @@ finding, over the whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exonframe.llm import decontamination, quality_rules, sentence_pieces, simhash, token_records
+from exonframe.llm import (
+    decontamination,
+    language_id,
+    quality_classifier,
+    quality_rules,
+    sentence_pieces,
+    sharding,
+    simhash,
+    token_records,
+)
 from exonframe.session import work_dir
 
 
@@ -56,3 +65,41 @@ def document_token_records(spark: SparkSession, data_dir: str, tokenizer_dir: st
     return records.select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
+    """Deals all documents to shards of equal bytes; copies of a text stand together."""
+    text = F.coalesce("text", F.lit(""))
+    sized = _table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 16).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("text_hash"),
+    )
+    dealt = sharding.shard_by_size(sized, "text_hash", "size", shards, ["doc_id"])
+    return dealt.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold, from its id alone."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being labelled good; the network learns from four of five folds."""
+    documents, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    net = quality_classifier.fit_on_sample(documents, labels.where(_fold(5) != 0), "quality")
+    scored = quality_classifier.score(documents, net)
+    held_out = F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out")
+    return scored.select("doc_id", held_out, "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language; the context trees learn from three of four folds."""
+    documents = _table(spark, data_dir, "documents")
+    trees = language_id.fit_on_sample(documents.where(_fold(4) != 2))
+    found = language_id.identify(documents, trees)
+    return found.select("doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
