@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from exonframe.llm import (
     decontamination,
+    html_text,
     language_id,
     quality_classifier,
     quality_rules,
@@ -103,3 +104,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     trees = language_id.fit_on_sample(documents.where(_fold(4) != 2))
     found = language_id.identify(documents, trees)
     return found.select("doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    texts = html_text.extract_text(_table(spark, data_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
