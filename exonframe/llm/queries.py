@@ -13,6 +13,7 @@ from exonframe.llm import (
     decontamination,
     html_text,
     language_id,
+    personal_data,
     quality_classifier,
     quality_rules,
     sentence_pieces,
@@ -110,3 +111,20 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page and its length."""
     texts = html_text.extract_text(_table(spark, data_dir, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document: counts and digest of the pattern matches, and all spans."""
+    found = personal_data.find_personal_data(_table(spark, data_dir, "documents"))
+
+    def count(kind: str) -> Column:
+        matches = F.filter("pattern_spans", lambda s: s["kind"] == kind)
+        return F.size(matches).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id", *map(count, personal_data.KINDS),
+        F.sha2(listed("pattern_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"),
+    )
