@@ -23,7 +23,7 @@ from exonframe.llm.texts import Texts, map_texts
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\v\f\r"
 WINDOW = 8
-SAMPLE_ROWS = 1000
+SAMPLE_ROWS = 300
 
 
 class TextFacts:
@@ -156,30 +156,17 @@ def cascade_order(
 ) -> list[Rule]:
     """The rules by falling rejections per second on at most `sample_rows` documents.
 
-    Executors time the rules; one row per rule and task reaches the driver. On an empty
-    sample the given order stays.
+    Spark reads only as many partitions as the sample needs, and the rules are timed on the driver. On an
+    empty sample the given order stays.
     """
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seconds, rejected = np.zeros(len(rules)), np.zeros(len(rules), np.int64)
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                for k, rule in enumerate(rules):
-                    facts = TextFacts(text)
-                    began = time.perf_counter()
-                    rejected[k] += rule.rejects(facts)
-                    seconds[k] += time.perf_counter() - began
-        yield pa.RecordBatch.from_pydict({"rule": list(range(len(rules))), "seconds": seconds, "rejected": rejected})
-
-    sample = docs.select(F.col(text_column).cast("string")).limit(sample_rows)
-    measured = (
-        sample.mapInArrow(measure, "rule long, seconds double, rejected long")
-        .groupBy("rule")
-        .agg(F.sum("seconds").alias("seconds"), F.sum("rejected").alias("rejected"))
-        .collect()
-    )
-    gain = {r["rule"]: r["rejected"] / max(r["seconds"], 1e-9) for r in measured}
-    return [rules[k] for k in sorted(range(len(rules)), key=lambda k: -gain.get(k, 0.0))]
+    sample = docs.select(F.col(text_column).cast("string")).head(sample_rows)
+    gain = []
+    for rule in rules:
+        facts = [TextFacts(row[0]) for row in sample]
+        began = time.perf_counter()
+        rejected = sum(map(rule.rejects, facts))
+        gain.append(rejected / max(time.perf_counter() - began, 1e-9))
+    return [rules[k] for k in sorted(range(len(rules)), key=lambda k: -gain[k])]
 
 
 def first_rejection(facts: TextFacts, rules: Sequence[Rule]) -> str | None:
