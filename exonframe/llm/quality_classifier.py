@@ -21,7 +21,7 @@ from exonframe.llm.texts import Texts, map_texts
 STEP, HALF, FILTERS = 4, 256, 32
 #: Labelled documents that fitting sees at most, and the bytes it sees of each.
 TRAIN_DOCS, TRAIN_BYTES = 4000, 4096
-EPOCHS, BATCH, RATE = 12, 64, 0.01
+STEPS, BATCH, RATE = 400, 64, 0.01
 
 _SEGMENT = 512 * HALF
 _BITS = (np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * 2.0 - 1.0).astype(np.float32)
@@ -84,7 +84,7 @@ def fit(texts: Sequence[bytes], labels: Sequence[int], seed: int = 1) -> ByteNet
     values = [net.filters, net.bias, net.weights, np.zeros(1, np.float32)]
     moments = [[np.zeros_like(v), np.zeros_like(v)] for v in values]
     step, per_half = 0, HALF // STEP
-    for _ in range(EPOCHS):
+    while step < STEPS:
         order = random.permutation(len(texts))
         for rows in np.split(order, range(BATCH, len(order), BATCH)):
             filters, bias, weights, offset = values
