@@ -4,7 +4,7 @@ A `.records` file is a run of records in ascending document order. All numbers a
 
     length   uint64   bytes of the payload
     check    uint32   masked CRC-32 of the eight length bytes
-    payload           has_id uint8, document id int64, then one uint32 per token id
+    payload           has_id uint8, width uint8, document id int64, then the token ids in `width` bytes each
     check    uint32   masked CRC-32 of the payload
 
 Masking (rotate right by 15 bits, add a constant) keeps a checksum from being mistaken for data that
@@ -35,12 +35,12 @@ from exonframe.session import shared_checkpoints
 
 MASK_DELTA = 0xA282EAD8
 #: Text chunks and words whose ids a worker keeps; beyond it the memory is cleared and filled anew.
-KNOWN_CHUNKS = 500_000
+KNOWN_CHUNKS = 900_000
 
-_ID = "<?q"
+_HEAD = "<?Bq"  # has_id, width, document id
 # How a byte-level vocabulary cuts text into words before merging.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_SPACE_RUN = regex.compile(r" \s|\s |\n\s|\s\n|^\s|\s$")
+_SPACE_RUN = regex.compile(r"\s\s|^\s|\s$")
 
 
 def _byte_letters() -> dict[int, int]:
@@ -63,6 +63,8 @@ class TokenCodec:
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(tokenizer_json)
+        self.model = self.library.model
+        self.width = 2 if self.library.get_vocab_size() <= 1 << 16 else 4
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.letters = _byte_letters()
         self.chunks: dict[str, bytes] = {}
@@ -91,10 +93,11 @@ class TokenCodec:
         chunk = chunk[1:] if chunk[0] == "\r" else chunk if chunk[0] == "\n" else " " + chunk
         ids = []
         for word in _WORDS.findall(chunk):
-            if word not in self.words:
-                tokens = self.library.model.tokenize(word.encode().decode("latin-1").translate(self.letters))
-                self.words[word] = np.array([t.id for t in tokens], "<u4").tobytes()
-            ids.append(self.words[word])
+            known = self.words.get(word)
+            if known is None:
+                tokens = self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))
+                known = self.words[word] = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+            ids.append(known)
         return b"".join(ids)
 
 
@@ -119,6 +122,20 @@ def frame(payload: bytes) -> bytes:
     return b"".join((length, struct.pack("<I", masked(length)), payload, struct.pack("<I", masked(payload))))
 
 
+def pack_record(doc_id: int | None, ids: bytes, width: int) -> bytes:
+    """The framed record of a document; `ids` are little-endian uint32, written in `width` bytes each."""
+    if width == 2:
+        ids = np.frombuffer(ids, "<u4").astype("<u2").tobytes()
+    return frame(struct.pack(_HEAD, doc_id is not None, width, doc_id or 0) + ids)
+
+
+def unpack_record(payload: bytes) -> tuple[int | None, np.ndarray]:
+    """Document id and token ids (little-endian uint32) of a record's payload."""
+    has_id, width, doc_id = struct.unpack_from(_HEAD, payload)
+    ids = np.frombuffer(payload, f"<u{width}", offset=struct.calcsize(_HEAD)).astype("<u4")
+    return (doc_id if has_id else None), ids
+
+
 def read_frame(source, name: str) -> bytes | None:
     """The next payload of an open file, None at its end. Damaged records raise ValueError."""
     head = source.read(12)
@@ -162,7 +179,7 @@ def write_records(
         with store.open_output_stream(f"{own}.records") as out:
             for piece in chain.from_iterable(pieces(batch, 1) for batch in batches):
                 for doc_id, ids in zip(piece.column(0).to_pylist(), codec.encode(piece.column(1).to_pylist())):
-                    record = frame(struct.pack(_ID, doc_id is not None, doc_id or 0) + ids + end)
+                    record = pack_record(doc_id, ids + end, codec.width if end_id < 1 << 16 else 4)
                     out.write(record)
                     starts.append(position)
                     position += len(record)
@@ -193,9 +210,9 @@ def read_records(spark: SparkSession, folder: str, files: DataFrame) -> DataFram
             start, rows, size = row["first_token"], [], 0
             with store.open_input_stream(f"{root}/{row['file']}.records", buffer_size=1 << 20) as source:
                 while (payload := read_frame(source, row["file"])) is not None:
-                    has_id, doc_id = struct.unpack_from(_ID, payload)
-                    ids = payload[struct.calcsize(_ID) :]
-                    rows.append((doc_id if has_id else None, start, ids))
+                    doc_id, numbers = unpack_record(payload)
+                    ids = numbers.tobytes()
+                    rows.append((doc_id, start, ids))
                     start, size = start + len(ids) // 4, size + len(ids)
                     if size > 8 << 20:
                         yield _batch(rows)
@@ -220,5 +237,4 @@ def read_record(store: fs.FileSystem, path: str, number: int) -> tuple[int | Non
     with store.open_input_file(f"{path}.records") as source:
         source.seek(position)
         payload = read_frame(source, path)
-    has_id, doc_id = struct.unpack_from(_ID, payload)
-    return (doc_id if has_id else None), np.frombuffer(payload, "<u4", offset=struct.calcsize(_ID))
+    return unpack_record(payload)
