@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import StringIndexer, StringIndexerModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from exonframe.ml.indexer import SequenceIndexer, SequenceIndexerModel, rank_tokens
@@ -148,6 +148,7 @@ def save(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
 
-def load(path: str) -> PipelineModel:
-    """Load saved stages; the Python-only indexer stage round-trips with the others."""
-    return PipelineModel.load(path)
+def load(path: str, session: SparkSession | None = None) -> PipelineModel:
+    """Load saved stages into ``session``; the Python-only indexer stage round-trips with the others."""
+    reader = PipelineModel.read()
+    return (reader.session(session) if session else reader).load(path)

@@ -44,18 +44,23 @@ def order_exons(exons: Column | str = "exons", sequence: Column | str = "sequenc
     )
 
 
-def attach_exons(genes: DataFrame, exons: DataFrame) -> DataFrame:
+def with_ordered_exons(genes: DataFrame) -> DataFrame:
+    return genes.withColumn("exons", order_exons(F.col("exons"))).select(*GENE_COLUMNS)
+
+
+def attach_exons(genes: DataFrame, exons: DataFrame, ordered: bool = True) -> DataFrame:
     """Left-join grouped exons onto genes; genes without exons get an empty array.
 
+    Ordering searches the gene for every exon. A caller that drops genes first
+    passes ``ordered=False`` and applies :func:`with_ordered_exons` to the rest.
+
     Every gene record, repeated ids included, gets all exons of its id; exon
     rows naming no gene are dropped by the join.
     """
     grouped = group_exons(exons)
     joined = genes.join(grouped, "gene_id", "left")
-    attached = F.coalesce(F.col("exons"), F.array().cast(EXON_ARRAY))
-    return joined.select(
-        "record_key", "file_name", "gene_id", "exon_ids", order_exons(attached).alias("exons"), "sequence"
-    ).select(*GENE_COLUMNS)
+    attached = joined.withColumn("exons", F.coalesce(F.col("exons"), F.array().cast(EXON_ARRAY))).select(*GENE_COLUMNS)
+    return with_ordered_exons(attached) if ordered else attached
 
 
 def ids_match() -> Column:

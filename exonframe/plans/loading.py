@@ -45,12 +45,23 @@ def load_genes_with_exons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_valid_genes(spark: SparkSession, data_dir: str, check: Column | None = None) -> DataFrame:
-    """Genes passing ``check`` (default: ids match or all exons contained)."""
+    """Genes passing ``check`` (default: ids match or all exons contained).
+
+    A caller's check sees the exons in order.
+    """
+    if check is None:
+        return _checked_then_ordered(spark, data_dir, G.default_check())
     return G.valid_genes(load_genes_with_exons(spark, data_dir), check)
 
 
+def _checked_then_ordered(spark: SparkSession, data_dir: str, check: Column) -> DataFrame:
+    """For checks that hold in any order of exons: only the genes that pass have theirs ordered."""
+    genes = G.attach_exons(scan_gene_file(spark, data_dir), scan_exon_file(spark, data_dir), ordered=False)
+    return G.with_ordered_exons(G.valid_genes(genes, check))
+
+
 def load_valid_genes_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_valid_genes(spark, data_dir, G.strict_check())
+    return _checked_then_ordered(spark, data_dir, G.strict_check())
 
 
 def gene_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,13 @@ frames (``count_if`` ratios), not one action per metric.
 from __future__ import annotations
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from exonframe.functions.strings import count_chars
 from exonframe.ml import models as M
 from exonframe.ml.indexer import SequenceIndexer, SequenceIndexerModel, rank_tokens
 from exonframe.operators import frames as FR
-from exonframe.operators import labels as LB
 from exonframe.operators import sampling
 from exonframe.plans import framing, labelling
 from exonframe.session import work_dir
@@ -26,7 +25,9 @@ _FITTED: dict[tuple, object] = {}
 
 
 def _fitted_key(spark: SparkSession, data_dir: str, *params) -> tuple:
-    return (spark.sparkContext.applicationId, data_dir) + params
+    """Fitted stages are kept for as long as the files they were fitted on stay the same."""
+    files = tables.version(spark, data_dir, "gene_lines", "exon_lines")
+    return (spark.sparkContext.applicationId, data_dir, files) + params
 
 
 def fit_indexer(spark: SparkSession, data_dir: str, handle_invalid: str = "error") -> SequenceIndexerModel:
@@ -41,13 +42,20 @@ def fit_sequence_indexer(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Counts are taken per chunk of each training gene with frame multiplicities
     as weights, which equals counting over every frame without building them.
+    Reading the result of an empty training split is an error.
     """
-    return rank_tokens(FR.frame_token_counts(framing.train_genes(spark, data_dir), framing.RADIUS))
+    counts = FR.frame_token_counts(framing.train_genes(spark, data_dir), framing.RADIUS)
+    missing = F.raise_error(F.lit("no training frames: the training split is empty")).cast("string")
+    none = counts.agg(F.count("*").alias("tokens")).where("tokens = 0").select(
+        missing.alias("token"), F.lit(0).cast("long").alias("n"), F.lit(0).alias("code")
+    )
+    return rank_tokens(counts).unionByName(none)
 
 
 def _indexed(coded: DataFrame) -> DataFrame:
     return coded.select(
-        "record_key", "pos", "gene_id", "label", vector_to_array(F.col(M.INDEXED)).alias("indexed_features")
+        "record_key", "pos", "gene_id", "label",
+        vector_to_array(F.col(M.INDEXED)).alias("indexed_features", metadata=coded.schema[M.INDEXED].metadata),
     )
 
 
@@ -70,7 +78,7 @@ def given_vocabulary(spark: SparkSession, data_dir: str, vocab_name: str) -> lis
 
 
 def index_frames_given_vocabulary(
-    spark: SparkSession, data_dir: str, vocab_name: str = "acgtx", mode: str = "skip"
+    spark: SparkSession, data_dir: str, vocab_name: str = "fixed", mode: str = "error"
 ) -> DataFrame:
     labels = given_vocabulary(spark, data_dir, vocab_name)
     model = SequenceIndexerModel(labels=labels, inputCol=M.FEATURES, outputCol=M.INDEXED, handleInvalid=mode)
@@ -113,7 +121,7 @@ def indexer_params_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     stage = M.sequence_indexer()
     stage.write().overwrite().save(path)
     other = spark.newSession()
-    loaded = SequenceIndexer.load(path)
+    loaded = SequenceIndexer.read().session(other).load(path)
     for p in ("inputCol", "outputCol", "handleInvalid"):
         if loaded.getOrDefault(p) != stage.getOrDefault(p):
             raise AssertionError(f"parameter {p} changed in the round trip")
@@ -127,7 +135,7 @@ def indexer_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_dir(spark, "indexer-model")
     fit_indexer(spark, data_dir).write().overwrite().save(path)
     other = spark.newSession()
-    loaded = SequenceIndexerModel.load(path)
+    loaded = SequenceIndexerModel.read().session(other).load(path)
     return _indexed(loaded.transform(framing.test_frames(other, data_dir)))
 
 
@@ -266,8 +274,21 @@ def first_scored(pipeline, frames: DataFrame, n: int = 20) -> DataFrame:
     ).orderBy("gene_id", "record_key", "pos")
 
 
+def require_known_symbols(pipeline, masked_test_genes: DataFrame, r: int = framing.RADIUS) -> None:
+    """Raise if any test frame holds a symbol or label that the fitted coders lack, without building frames."""
+    indexer, label_model, _, _ = M.stages(pipeline)
+    symbols = {row["token"] for row in FR.frame_token_counts(masked_test_genes, r).select("token").collect()}
+    labels = {row["label"] for row in M.label_table(masked_test_genes).select("label").collect()}
+    unseen = sorted(symbols - set(indexer.getLabels())) + sorted(labels - set(label_model.labels))
+    if unseen:
+        raise ValueError(f"test frames hold symbols that the training frames lack: {unseen}")
+
+
 def prediction_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    preview = first_scored(fit_models(spark, data_dir), framing.test_frames(spark, data_dir), n)
+    """The first ``n`` scored test frames. Fails, as scoring all frames would, on any symbol not learned."""
+    pipeline = fit_models(spark, data_dir)
+    require_known_symbols(pipeline, sampling.test_genes(labelling.valid_masked(spark, data_dir)))
+    preview = first_scored(pipeline, framing.test_frames(spark, data_dir), n)
     return preview.select("record_key", "pos", "features_text", "indexed_label", "nb_prediction", "dt_prediction")
 
 
@@ -333,52 +354,64 @@ def per_gene_error(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def predicted_gene_masks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the fitted stages, load them in a new session and predict a mask per test gene.
+def _predicted_and_true(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(record_key, gene_id, both): per test gene one character a base.
 
-    Predicted characters are assembled per chunk of positions first and
-    then per gene, so no single sort sees all positions of a long gene.
+    ``B`` is an exon base predicted as one, ``P`` predicted only, ``T`` true only, ``-`` neither. The fitted
+    stages are saved and loaded in a new session first. Characters are assembled per chunk of positions and then
+    per gene, so no single sort sees all positions of a long gene.
     """
     path = work_dir(spark, "pipeline")
     M.save(fit_models(spark, data_dir), path)
     other = spark.newSession()
-    loaded = M.load(path)
+    loaded = M.load(path, other)
     _, label_model, _, _ = M.stages(loaded)
     plus_code = float(label_model.labels.index("+")) if "+" in label_model.labels else -1.0
-    masked = sampling.test_genes(labelling.valid_masked(other, data_dir))
-    scored = loaded.transform(FR.frames(masked, framing.RADIUS))
-    ch = F.lit(FR.DEFAULT_CHUNK)
-    chars = scored.select(
-        "record_key", (F.col("pos") / ch).cast("int").alias("chunk"), "pos",
-        F.when(F.col("dt_prediction") == plus_code, "+").otherwise("-").alias("c"),
-    )
-    chunks = chars.groupBy("record_key", "chunk").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "c"))), lambda x: x["c"]), "").alias("s")
-    )
-    genes = chunks.groupBy("record_key").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("chunk", "s"))), lambda x: x["s"]), "").alias("predicted_mask")
-    )
-    truth = masked.select("record_key", "gene_id", F.col("mask").alias("true_mask"))
-    both = truth.join(genes, "record_key", "left").select(
-        "record_key", "gene_id", F.length("true_mask").cast("long").alias("n_bases"),
-        F.coalesce("predicted_mask", F.lit("")).alias("predicted_mask"), "true_mask",
-    )
-    agree = LB.agreement(F.col("predicted_mask"), F.col("true_mask"))
-    return both.select(
-        "record_key", "gene_id", "n_bases", "predicted_mask", "true_mask",
-        count_chars("predicted_mask", "+").alias("n_pred_exon"),
-        count_chars("true_mask", "+").alias("n_true_exon"),
-        agree.alias("n_agree"),
+    scored = loaded.transform(framing.test_frames(other, data_dir))
+    predicted, true = F.col("dt_prediction") == plus_code, F.col("label") == "+"
+    base = F.when(predicted & true, "B").when(predicted, "P").when(true, "T").otherwise("-")
+    chunk = (F.col("pos") / F.lit(FR.DEFAULT_CHUNK)).cast("int")
+    chars = scored.select("record_key", "gene_id", chunk.alias("chunk"), "pos", base.alias("c"))
+
+    def joined(order: str, text: str) -> Column:
+        return F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(order, text))), lambda x: x[text]), "")
+
+    chunks = chars.groupBy("record_key", "gene_id", "chunk").agg(joined("pos", "c").alias("s"))
+    return chunks.groupBy("record_key", "gene_id").agg(joined("chunk", "s").alias("both"))
+
+
+def predicted_gene_masks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted and the true mask of every test gene, and how far they agree."""
+    masks = _predicted_and_true(spark, data_dir)
+    return masks.select(
+        "record_key", "gene_id", F.length("both").cast("long").alias("n_bases"),
+        F.translate("both", "BPT", "++-").alias("predicted_mask"),
+        F.translate("both", "BPT", "+-+").alias("true_mask"),
+        (count_chars("both", "B") + count_chars("both", "P")).alias("n_pred_exon"),
+        (count_chars("both", "B") + count_chars("both", "T")).alias("n_true_exon"),
+        (count_chars("both", "B") + count_chars("both", "-")).alias("n_agree"),
     )
 
 
 def predicted_exon_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximal runs of predicted '+' per test gene, with how many of their bases are truly exonic."""
-    masks = predicted_gene_masks(spark, data_dir)
-    segs = LB.plus_segments(masks, "predicted_mask", ["record_key", "gene_id"])
-    truth = masks.select("record_key", "true_mask")
-    covered = F.substring("true_mask", F.col("seg_start") + 1, F.col("seg_length"))
-    return segs.join(truth, "record_key").select(
-        "record_key", "seg_start", "gene_id", "seg_end", "seg_length",
-        count_chars(covered, "+").cast("int").alias("overlap_true"),
+    return predicted_segments(_predicted_and_true(spark, data_dir))
+
+
+def predicted_segments(masks: DataFrame) -> DataFrame:
+    """Runs of ``B`` and ``P`` in ``both``; each run carries its own bases only, so time grows with the length."""
+    runs = F.split("both", r"(?<=[BP])(?=[^BP])|(?<=[^BP])(?=[BP])", -1)
+    measured = F.transform(
+        runs,
+        lambda run: F.struct(
+            F.length(run).alias("len"), run.rlike("^[BP]").alias("plus"),
+            (F.length(run) - F.length(F.translate(run, "B", ""))).alias("true"),
+        ),
+    )
+    before = Window.partitionBy("record_key").orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum("run.len").over(before), F.lit(0)).cast("int")
+    placed = masks.select("record_key", "gene_id", F.posexplode(measured).alias("n", "run")).withColumn("seg_start", start)
+    return placed.where("run.plus").select(
+        "record_key", "seg_start", "gene_id", (F.col("seg_start") + F.col("run.len")).alias("seg_end"),
+        F.col("run.len").alias("seg_length"), F.col("run.true").alias("overlap_true"),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LINE_COLUMNS = ["file_name", "line_pos", "text"]
 
@@ -14,6 +15,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def version(spark: SparkSession, data_dir: str, *names: str) -> tuple:
+    """A value that changes when a file of the named tables is added, removed or rewritten.
+
+    Reads file names, sizes and times only; one row per table reaches the driver.
+    """
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    return tuple(
+        tuple(
+            read_table(spark, data_dir, name).select(file.alias("file")).distinct()
+            .agg(F.count("*"), F.sum(F.col("file").cast("decimal(38,0)"))).first()
+        )
+        for name in names
+    )
+
+
 def gene_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of the gene export files, pruned to the columns record assembly reads."""
     return read_table(spark, data_dir, "gene_lines").select(*LINE_COLUMNS)
