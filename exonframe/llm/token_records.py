@@ -67,6 +67,7 @@ class TokenCodec:
         self.width = 2 if self.library.get_vocab_size() <= 1 << 16 else 4
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.letters = _byte_letters()
+        self.space = chr(self.letters[32])
         self.chunks: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
@@ -91,14 +92,20 @@ class TokenCodec:
 
     def _encode_chunk(self, chunk: str) -> bytes:
         chunk = chunk[1:] if chunk[0] == "\r" else chunk if chunk[0] == "\n" else " " + chunk
-        ids = []
-        for word in _WORDS.findall(chunk):
-            known = self.words.get(word)
-            if known is None:
-                tokens = self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))
-                known = self.words[word] = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
-            ids.append(known)
-        return b"".join(ids)
+        if (chunk[0] == " " or chunk[0].isalpha()) and chunk[1:].isalpha():
+            return self._encode_word(chunk)  # one word of letters, as most are
+        return b"".join(map(self._encode_word, _WORDS.findall(chunk)))
+
+    def _encode_word(self, word: str) -> bytes:
+        known = self.words.get(word)
+        if known is None:
+            if word.isascii() and word[1:].isalpha() and word[0] == " ":
+                spelled = self.space + word[1:]
+            else:
+                spelled = word.encode().decode("latin-1").translate(self.letters)
+            tokens = self.model.tokenize(spelled)
+            known = self.words[word] = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+        return known
 
 
 @lru_cache(maxsize=1)
