@@ -41,6 +41,7 @@ _HEAD = "<?Bq"  # has_id, width, document id
 # How a byte-level vocabulary cuts text into words before merging.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _SPACE_RUN = regex.compile(r"\s\s|^\s|\s$")
+_LOOSE_STOP = regex.compile(r"[.,] (?<![\p{L}\p{N}][.,] )")
 
 
 def _byte_letters() -> dict[int, int]:
@@ -80,8 +81,11 @@ class TokenCodec:
     def _encode(self, text: str) -> bytes:
         if _SPACE_RUN.search(text) or any(s in text for s in self.special):
             return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        # the first chunk has no space in front; the mark tells it from the others
-        chunks = ("\r" + text).replace("\n", " \n").split(" ")
+        # a \r marks the chunks that have no space in front, such as the first
+        marked = ("\r" + text).replace("\n", " \n")
+        if not _LOOSE_STOP.search(marked):  # every stop and comma ends a word, and is a chunk of its own
+            marked = marked.replace(". ", " \r. ").replace(", ", " \r, ")
+        chunks = marked.split(" ")
         known = self.chunks
         try:
             return b"".join(map(known.__getitem__, chunks))

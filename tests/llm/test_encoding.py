@@ -31,7 +31,7 @@ def test_pieces_equal_the_library(spark):
 
 def test_token_ids_equal_the_library():
     codec = token_records.TokenCodec(token_records.tokenizer_file())
-    for text, ids in zip(texts := [*random_texts(2000), "x<|endoftext|>y", "a\n b", "1abc d", "-re", "٣abc ٣"], codec.encode(texts)):
+    for text, ids in zip(texts := [*random_texts(2000), "x<|endoftext|>y", "a\n b", "1abc d", ". a", "a . b", "a.. b", "a, b. c,\nd.\n", "5. x", "-re", "٣abc ٣"], codec.encode(texts)):
         assert np.frombuffer(ids, "<u4").tolist() == codec.library.encode(text, add_special_tokens=False).ids
 
 
