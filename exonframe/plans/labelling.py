@@ -158,3 +158,30 @@ def export_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(
         "file_name", "kind", "chromosome", z("n_lines"), z("n_crlf_lines"), z("n_records"), z("n_malformed"), z("n_bases")
     )
+
+
+def kmer_profile_by_label(spark: SparkSession, data_dir: str, sizes: tuple[int, ...] = (3, 4, 5, 6)) -> DataFrame:
+    """How often each run of k bases occurs in exon and in intron stretches, and its share of their k-mers.
+
+    Genes and masks are cut into the same chunks, which reach far enough past
+    their end for the longest k-mer, so no task holds more than a chunk at a
+    time and k-mers across a label change are told from the mask alone.
+    """
+    reach = max(sizes) - 1
+    masked = valid_masked(spark, data_dir).select("record_key", "sequence", "mask")
+
+    def chunks(text: str, name: str) -> DataFrame:
+        source = masked.select("record_key", F.col(text).alias("sequence"))
+        cut = FR.frame_chunks(source, reach, keys=["record_key"], with_labels=False)
+        return cut.select("record_key", "chunk_idx", F.col("n_pos").alias(f"{name}_pos"), F.col("window").alias(name))
+
+    both = chunks("sequence", "bases").join(chunks("mask", "marks"), ["record_key", "chunk_idx"])
+    start = F.col("j") + reach + 1
+    k = F.explode(F.array(*[F.lit(n) for n in sizes])).alias("k")
+    starts = both.select("bases", "marks", F.explode(F.sequence(F.lit(0), F.col("bases_pos") - 1)).alias("j")).select("*", k)
+    kmers = starts.select(
+        F.substring("marks", start, 1).alias("label"), "k",
+        F.substring("bases", start, F.col("k")).alias("kmer"), F.substring("marks", start, F.col("k")).alias("marks"),
+    )
+    counts = kmers.where(F.col("marks") == F.repeat("label", F.col("k"))).groupBy("label", "k", "kmer").agg(F.count("*").alias("n"))
+    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("label", "k")))

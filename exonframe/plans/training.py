@@ -415,3 +415,16 @@ def predicted_segments(masks: DataFrame) -> DataFrame:
         "record_key", "seg_start", "gene_id", (F.col("seg_start") + F.col("run.len")).alias("seg_end"),
         F.col("run.len").alias("seg_length"), F.col("run.true").alias("overlap_true"),
     )
+
+
+def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each frame position adds to the decision tree, and how many splits test it."""
+    _, _, _, tree = M.stages(fit_models(spark, data_dir))
+    gains = tree.featureImportances.toArray()
+    splits = decision_tree_model(spark, data_dir).where("not is_leaf").groupBy("feature").agg(F.count("*").cast("int").alias("n"))
+    positions = spark.createDataFrame(
+        [(p, p - framing.RADIUS, float(gains[p])) for p in range(2 * framing.RADIUS + 1)],
+        "position int, offset int, importance double",
+    )
+    joined = positions.join(splits, positions["position"] == splits["feature"], "left")
+    return joined.select("position", "offset", "importance", F.coalesce("n", F.lit(0)).alias("n_splits"))
