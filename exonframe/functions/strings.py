@@ -40,12 +40,6 @@ def ascii_upper(c: Column | str) -> Column:
     return F.translate(col_(c), ASCII_LOWER, ASCII_UPPER)
 
 
-def count_substring(c: Column | str, needle: str) -> Column:
-    """Non-overlapping occurrences of a literal string (for one character: its count)."""
-    text = col_(c)
-    return ((F.length(text) - F.length(F.replace(text, F.lit(needle), F.lit("")))) / len(needle)).cast("long")
-
-
 def count_chars(c: Column | str, chars: str) -> Column:
     """Characters of ``c`` that are any of ``chars``."""
     text = col_(c)

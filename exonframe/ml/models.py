@@ -9,7 +9,7 @@ position, the tree as thresholds.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import StringIndexer, StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -102,14 +102,6 @@ def label_coder_from_genes(masked_genes: DataFrame) -> StringIndexerModel:
     )
 
 
-def classifier_pipeline(
-    max_depth: int = 10, seed: int = 42, handle_invalid: str = "error", indexer: SequenceIndexerModel | None = None
-) -> Pipeline:
-    """Indexer, label coder, Naive Bayes and tree; a given fitted ``indexer`` is used as it is."""
-    first = indexer if indexer is not None else sequence_indexer(handle_invalid)
-    return Pipeline(stages=[first, label_indexer(), naive_bayes(), decision_tree(max_depth, seed)])
-
-
 def fit(
     train_frames: DataFrame,
     max_depth: int = 10,

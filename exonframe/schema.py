@@ -4,30 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-LINES = T.StructType([
-    T.StructField("line_id", T.LongType()),
-    T.StructField("file_name", T.StringType()),
-    T.StructField("line_pos", T.LongType()),
-    T.StructField("text", T.StringType()),
-])
-
-FASTA_FILES = T.StructType([
-    T.StructField("file_name", T.StringType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("chromosome", T.StringType()),
-    T.StructField("release", T.IntegerType()),
-    T.StructField("assembly", T.StringType()),
-    T.StructField("exported_at", T.TimestampType()),
-])
-
-RECORDS = T.StructType([
-    T.StructField("kind", T.StringType()),
-    T.StructField("record_key", T.StringType()),
-    T.StructField("file_name", T.StringType()),
-    T.StructField("header", T.StringType()),
-    T.StructField("sequence", T.StringType()),
-])
-
 EXON = T.StructType([
     T.StructField("exon_id", T.StringType()),
     T.StructField("gene_id", T.StringType()),
@@ -36,20 +12,4 @@ EXON = T.StructType([
 
 EXON_ARRAY = T.ArrayType(EXON, containsNull=False)
 
-GENES = T.StructType([
-    T.StructField("record_key", T.StringType()),
-    T.StructField("file_name", T.StringType()),
-    T.StructField("gene_id", T.StringType()),
-    T.StructField("exon_ids", T.ArrayType(T.StringType())),
-    T.StructField("sequence", T.StringType()),
-])
-
-EXONS = T.StructType([
-    T.StructField("record_key", T.StringType()),
-    T.StructField("file_name", T.StringType()),
-    T.StructField("exon_id", T.StringType()),
-    T.StructField("gene_id", T.StringType()),
-    T.StructField("sequence", T.StringType()),
-])
-
 GENE_COLUMNS = ["record_key", "file_name", "gene_id", "exon_ids", "exons", "sequence"]
