@@ -56,8 +56,35 @@ def load_valid_genes(spark: SparkSession, data_dir: str, check: Column | None =
 
 def _checked_then_ordered(spark: SparkSession, data_dir: str, check: Column) -> DataFrame:
     """For checks that hold in any order of exons: only the genes that pass have theirs ordered."""
-    genes = G.attach_exons(scan_gene_file(spark, data_dir), scan_exon_file(spark, data_dir), ordered=False)
-    return G.with_ordered_exons(G.valid_genes(genes, check))
+    return _valid_in_order(scan_gene_file(spark, data_dir), scan_exon_file(spark, data_dir), check)
+
+
+def _valid_in_order(genes: DataFrame, exons: DataFrame, check: Column) -> DataFrame:
+    return G.with_ordered_exons(G.valid_genes(G.attach_exons(genes, exons, ordered=False), check))
+
+
+def export_folder_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of both text exports of a delivered folder: ``(kind, record_key, file_name, header, sequence)``.
+
+    ``genes.txt`` and ``exons.txt`` may each be a text file, its compressed form ``.txt.gz``, or a folder of such
+    files. A missing export is an error.
+    """
+    genes, exons = (
+        L.text_records(spark, f"{folder}/{kind}.txt{{,.gz}}").withColumn("kind", F.lit(kind)) for kind in ("genes", "exons")
+    )
+    return genes.unionByName(exons)
+
+
+def load_export_folder(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Valid genes of a delivered folder of text exports: ``(gene_id, exon_ids, exons, sequence)``.
+
+    Malformed records are left out. With ``out_dir`` they are written to its ``quarantine`` table.
+    """
+    records = export_folder_records(spark, folder)
+    if out_dir:
+        R.quarantine(records).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    genes, exons = R.parse_genes(records.where("kind = 'genes'")), R.parse_exons(records.where("kind = 'exons'"))
+    return _valid_in_order(genes, exons, G.default_check()).select("gene_id", "exon_ids", "exons", "sequence")
 
 
 def load_valid_genes_strict(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ Pieces of text are then keyed by their record and concatenated per record.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from exonframe.functions.strings import trim_control
@@ -127,6 +127,21 @@ def record_key(file_name: Column, key: Column) -> Column:
     return F.concat_ws(":", file_name, key["p"].cast("string"), key["c"].cast("string"))
 
 
+def text_records(spark: SparkSession, path: str) -> DataFrame:
+    """All records of a text file or a folder of them, plain or gzip-compressed.
+
+    The reader itself ends a row at every '>', so a row is one record, whichever input splits it spans, and
+    nothing is shuffled. ``record_key`` is the file's name, the start of the input split and a number unique to
+    the record. It identifies a record within one read, not across reads with other split sizes.
+    """
+    raw = spark.read.text(path, lineSep=">").select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.struct(F.col("_metadata.file_block_start").alias("p"), F.monotonically_increasing_id().alias("c")).alias("key"),
+        F.col("value").alias("raw"),
+    )
+    return finish_records(raw)
+
+
 def finish_records(raw: DataFrame) -> DataFrame:
     """Trim raw record text and cut it into header and sequence; empty records are dropped."""
     text = trim_control("raw")
