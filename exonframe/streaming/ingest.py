@@ -11,24 +11,26 @@ Each micro-batch is handled in ``foreachBatch``:
    of the new lines (:func:`exonframe.sources.lines.line_pieces`);
 2. pieces are concatenated per record; per file, the record with the greatest
    key stays open, the others are complete;
-3. complete records are parsed and written to ``records/<kind>/batch_id=N``,
-   malformed ones to ``quarantine/<kind>/batch_id=N``, and the open records to
+3. complete records are parsed and written to ``records/<kind>``, malformed
+   ones to ``quarantine/<kind>/batch_id=N``, and the open records to
    ``state/batch_id=N``.
 
-Every output of batch N lives under its own ``batch_id=N`` folder and is
-written with overwrite, so a batch re-run after a failure replaces its own
-output: no record is lost or repeated across stops and restarts. The state a
-batch reads is that of the newest *committed* batch before it.
+Records lie in partitions of ``(bucket, batch_id)``, a hash bucket of the gene
+id first. A batch re-run after a failure reads the state of the batch before
+it, so it finds the same records and replaces its own partitions: no record is
+lost or repeated across stops and restarts. State that no re-run can need any
+more is removed by the run that wrote it.
 
 With ``track_valid``, each batch also re-validates the genes it touched: gene
-ids of new gene records and of new exon records. Tables are partitioned by a
-hash bucket of ``gene_id``, so a batch re-reads only the buckets of the ids it
-touched. Each batch writes the current valid records of the touched ids as a
+ids of new gene records and of new exon records. It reads only the buckets of
+these ids. Each batch writes the current valid records of the touched ids as a
 new version; the valid table is, per gene id, the rows of its newest version.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,6 +51,13 @@ STATE_SCHEMA = T.StructType([
 
 PARSERS = {"genes": R.parse_genes, "exons": R.parse_exons}
 
+# Declared, as a batch may hold no record of a kind and so write no file to infer them from.
+_PLACE = "bucket int, batch_id bigint"
+RECORD_SCHEMAS = {
+    "genes": f"record_key string, file_name string, gene_id string, exon_ids array<string>, sequence string, {_PLACE}",
+    "exons": f"record_key string, file_name string, exon_id string, gene_id string, sequence string, {_PLACE}",
+}
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -56,17 +65,12 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed_batches(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids under ``folder`` whose write job committed (``_SUCCESS`` present)."""
-    fs, p = _hadoop_path(spark, folder)
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+def newest_batch(spark: SparkSession, folder: str) -> int | None:
+    """The greatest batch id under ``folder`` whose write job committed (``_SUCCESS`` present)."""
+    fs, _ = _hadoop_path(spark, folder)
+    done = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "batch_id=*/_SUCCESS"))
+    ids = [int(status.getPath().getParent().getName().split("=", 1)[1]) for status in done or []]
+    return max(ids, default=None)
 
 
 def bucket_of(gene_id, buckets: int):
@@ -96,15 +100,26 @@ class LineStreamIngest:
         self.block_lines = block_lines
         self.buckets = buckets
         self.track_valid = track_valid
+        self._own_state: list[int] = []
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
     def _state(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        done = [b for b in committed_batches(spark, self.path("state")) if b < batch_id]
-        if not done:
+        """Records left open by the batch before; a stream numbers its batches without gaps."""
+        if batch_id == 0:
             return spark.createDataFrame([], STATE_SCHEMA)
-        return spark.read.schema(STATE_SCHEMA).parquet(self.path("state", f"batch_id={done[-1]}"))
+        return spark.read.schema(STATE_SCHEMA).parquet(self.path("state", f"batch_id={batch_id - 1}"))
+
+    def _keep_state(self, spark: SparkSession, state: DataFrame, batch_id: int) -> None:
+        """Write the open records; drop this run's states from before the last batch, which no re-run reads."""
+        state.write.mode("overwrite").parquet(self.path("state", f"batch_id={batch_id}"))
+        for old in [b for b in self._own_state if b < batch_id - 1]:
+            fs, path = _hadoop_path(spark, self.path("state", f"batch_id={old}"))
+            fs.delete(path, True)
+            self._own_state.remove(old)
+        if batch_id not in self._own_state:
+            self._own_state.append(batch_id)
 
     def _closed_files(self, files: list[str]) -> set[str]:
         ranked = [self.rank[f] for f in files if f in self.rank]
@@ -133,7 +148,7 @@ class LineStreamIngest:
         spark = batch.sparkSession
         state = self._state(spark, batch_id)
         batch = batch.persist()
-        opened, cached, touched = [], [batch], []
+        opened, cached = [], [batch]
         try:
             for kind in self.kinds:
                 lines = batch.filter(F.col("kind") == kind).select("file_name", "line_pos", "text")
@@ -142,40 +157,45 @@ class LineStreamIngest:
                 done = L.finish_records(flagged.filter(~F.col("is_open")).select("file_name", "key", "raw")).withColumn(
                     "kind", F.lit(kind)
                 )
-                parsed = PARSERS[kind](done).withColumn("bucket", bucket_of(F.col("gene_id"), self.buckets))
-                parsed.write.mode("overwrite").parquet(self.path("records", kind, f"batch_id={batch_id}"))
+                self._write_records(PARSERS[kind](done), kind, batch_id)
                 R.quarantine(done).write.mode("overwrite").parquet(self.path("quarantine", kind, f"batch_id={batch_id}"))
                 opened.append(flagged.filter("is_open").select(F.lit(kind).alias("kind"), "file_name", "key", "raw"))
-                touched.append(self.path("records", kind, f"batch_id={batch_id}"))
             new_state = opened[0]
             for o in opened[1:]:
                 new_state = new_state.unionByName(o)
             if self.track_valid:
-                self._merge_valid(spark, batch_id, touched)
-            new_state.write.mode("overwrite").parquet(self.path("state", f"batch_id={batch_id}"))
+                self._merge_valid(spark, batch_id)
+            self._keep_state(spark, new_state, batch_id)
         finally:
             for df in cached:
                 df.unpersist()
 
-    def _merge_valid(self, spark: SparkSession, batch_id: int, new_paths: list[str]) -> None:
-        new = None
-        for p in new_paths:
-            ids = spark.read.parquet(p).select("gene_id", "bucket")
-            new = ids if new is None else new.unionByName(ids)
-        affected = new.distinct().persist()
+    def _write_records(self, parsed: DataFrame, kind: str, batch_id: int) -> None:
+        """Replace this batch's partitions of the record table; a large bucket is written by several tasks."""
+        placed = parsed.withColumn("bucket", bucket_of(F.col("gene_id"), self.buckets)).withColumn("batch_id", F.lit(batch_id))
+        placed.hint("rebalance", F.col("bucket")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "bucket", "batch_id"
+        ).parquet(self.path("records", kind))
+
+    def _merge_valid(self, spark: SparkSession, batch_id: int) -> None:
+        new = [self._records(spark, k).where(F.col("batch_id") == batch_id).select("gene_id", "bucket") for k in self.kinds]
+        affected = reduce(DataFrame.unionByName, new).distinct().persist()
         try:
             buckets = [r["bucket"] for r in affected.select("bucket").distinct().collect()]
             genes = self.read_records(spark, "genes", buckets).join(affected.select("gene_id"), "gene_id", "left_semi")
             exons = self.read_records(spark, "exons", buckets).join(affected.select("gene_id"), "gene_id", "left_semi")
-            valid = G.valid_genes(G.attach_exons(genes, exons)).withColumn("bucket", bucket_of(F.col("gene_id"), self.buckets))
+            valid = G.with_ordered_exons(G.valid_genes(G.attach_exons(genes, exons, ordered=False)))
             valid.write.mode("overwrite").parquet(self.path("valid", "rows", f"batch_id={batch_id}"))
             affected.write.mode("overwrite").parquet(self.path("valid", "touched", f"batch_id={batch_id}"))
         finally:
             affected.unpersist()
 
+    def _records(self, spark: SparkSession, kind: str) -> DataFrame:
+        return spark.read.schema(RECORD_SCHEMAS[kind]).parquet(self.path("records", kind))
+
     def read_records(self, spark: SparkSession, kind: str, buckets: list[int] | None = None) -> DataFrame:
         """Complete records of one kind written so far (partition-pruned to ``buckets``)."""
-        df = spark.read.parquet(self.path("records", kind))
+        df = self._records(spark, kind)
         if buckets is not None:
             df = df.filter(F.col("bucket").isin(buckets))
         return df.drop("batch_id", "bucket")
@@ -192,8 +212,8 @@ class LineStreamIngest:
 
     def flush(self, spark: SparkSession) -> None:
         """Close every open record once the input has ended; the ingest is then finished."""
-        done = committed_batches(spark, self.path("state"))
-        next_id = (done[-1] + 1) if done else 0
+        newest = newest_batch(spark, self.path("state"))
+        next_id = 0 if newest is None else newest + 1
         empty = spark.createDataFrame([], "kind string, file_name string, line_pos bigint, text string")
         self.process(empty, next_id, final=True)
 
