@@ -45,9 +45,11 @@ def frame_chunks(
     keys: list[str] | None = None,
     with_labels: bool = True,
 ) -> DataFrame:
-    """``keys + (chunk_idx, n_pos, window, labels)``: per chunk, the padded text its
-    frames read and the labels of its positions. Needs columns ``sequence`` and,
-    unless ``with_labels`` is false (``labels`` is then null), ``mask``."""
+    """``keys + (chunk_idx, n_pos, window, labels, marks)``: per chunk, the padded text its
+    frames read, the labels of its positions, and the same labels after that of
+    the position before; a space stands for the outside at either end of a gene.
+    Needs columns ``sequence`` and, unless ``with_labels`` is false (``labels``
+    and ``marks`` are then null), ``mask``."""
     check_radius(r)
     keys = ["record_key", "gene_id"] if keys is None else keys
     extra = (2 * r + chunk - 1) // chunk
@@ -68,6 +70,11 @@ def frame_chunks(
             F.least(F.lit(chunk), F.col("L") - i * chunk).alias("n_pos"),
             window(i).alias("window"),
             F.try_element_at("labels", i + 1).alias("labels"),
+            F.concat(
+                F.when(i == 0, " ").otherwise(F.right(F.try_element_at("labels", i), F.lit(1))),
+                F.try_element_at("labels", i + 1),
+                F.when(i == n_chunks - 1, " ").otherwise(""),
+            ).alias("marks"),
         ),
     )
     # The length is taken once per gene, before the generator: an expression on
@@ -76,7 +83,7 @@ def frame_chunks(
         genes.filter(F.length("sequence") > 0)
         .select(*keys, F.length("sequence").alias("L"), pieces.alias("pieces"), labels.alias("labels"))
         .select(*keys, F.inline(per_chunk))
-        .select(*keys, "chunk_idx", "n_pos", "window", "labels")
+        .select(*keys, "chunk_idx", "n_pos", "window", "labels", "marks")
     )
 
 
@@ -110,6 +117,57 @@ def frames(
     )
 
 
+def label_changes(genes: DataFrame, r: int, chunk: int = DEFAULT_CHUNK, keys: list[str] | None = None) -> DataFrame:
+    """``keys + (before, after, around)``: a row for each place where the label changes, both ends of the gene included.
+
+    ``before`` and ``after`` are the labels on either side, a space outside the gene; ``around`` holds the ``r``
+    symbols before the place and the ``r`` after it. Chunks of one label are passed over without looking at positions.
+    """
+    keys = ["record_key", "gene_id"] if keys is None else keys
+    mixed = frame_chunks(genes, r, chunk, keys).where(F.translate("marks", "+", "") != "").where(
+        F.translate("marks", "-", "") != ""
+    )
+    j = F.col("j")
+    places = mixed.select(*keys, "window", "marks", F.explode(F.sequence(F.lit(1), F.length("marks") - 1)).alias("j"))
+    sides = places.select(
+        *keys, "window", "j", F.substring("marks", j, 1).alias("before"), F.substring("marks", j + 1, 1).alias("after")
+    )
+    return sides.where(F.col("before") != F.col("after")).select(
+        *keys, "before", "after", F.substring("window", j, 2 * r).alias("around")
+    )
+
+
+def position_token_counts(genes: DataFrame, r: int) -> DataFrame:
+    """``(label, position, token, n)``: how often frames with a label hold a symbol at a position.
+
+    The symbol at the centre of a frame is the base itself, so each base is counted once there. From one position to
+    the next, a stretch of equal labels only loses the symbol at its start and gains the one past its end. So the other
+    positions follow from the symbols around the places where labels change, and no frame is built.
+    """
+    check_radius(r)
+    size = 2 * r + 1
+    centre = frames(genes, 0, keys=[], rebalance=False, as_text=True).groupBy("label", F.col("frame_text").alias("token")).agg(
+        F.count("*").alias("n")
+    )
+    total = centre.select("label", "token", "n", F.explode(F.sequence(F.lit(0), F.lit(size - 1))).alias("position"))
+    if r == 0:
+        return total.select("label", "position", "token", "n")
+    changes = label_changes(genes, r, keys=[])
+    ends = F.array(F.struct(F.col("before").alias("label"), F.lit(1).alias("step")), F.struct(F.col("after").alias("label"), F.lit(-1).alias("step")))
+    steps = (
+        changes.groupBy("before", "after", "around").agg(F.count("*").alias("times"))
+        .select(F.posexplode(chars(F.col("around"))).alias("q", "token"), "times", ends.alias("ends"))
+        .select("q", "token", "times", F.inline("ends"))
+        .where("label != ' '").groupBy("label", "q", "token").agg(F.sum(F.col("step") * F.col("times")).alias("n"))
+    )
+    # A step between positions q and q + 1 counts for all positions on its far side, seen from the centre.
+    beyond = F.when(F.col("q") >= r, F.sequence(F.col("q") + 1, F.lit(size - 1))).otherwise(F.sequence(F.lit(0), F.col("q")))
+    signed = F.when(F.col("q") >= r, F.col("n")).otherwise(-F.col("n"))
+    moved = steps.select("label", "token", signed.alias("n"), F.explode(beyond).alias("position"))
+    counts = total.unionByName(moved).groupBy("label", "position", "token").agg(F.sum("n").cast("long").alias("n"))
+    return counts.where("n > 0")
+
+
 def frame_token_counts(genes: DataFrame, r: int, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """``(token, n)``: how often each symbol occurs over all frames of ``genes``, without building frames.
 

@@ -48,31 +48,46 @@ def exonic_base_counts(masked: DataFrame) -> DataFrame:
 
 
 def exon_mask_contribution(genes: DataFrame) -> DataFrame:
-    """Per exon of each gene, in labelling order: occurrences replaced and bases newly marked."""
-    step = F.struct(F.col("sequence").alias("m"), F.array().cast("array<struct<n:int,k:bigint>>").alias("stats"))
+    """Per exon of each gene, in labelling order: occurrences replaced and bases newly marked.
+
+    Every occurrence of an exon newly marks as many bases as the exon has other than '+', so one replacement and
+    one count a step give both figures. Only an exon of nothing but '+' has its occurrences counted on their own.
+    """
+    step = F.struct(
+        F.col("sequence").alias("m"), count_chars("sequence", EXON_SYMBOL).alias("plus"),
+        F.array().cast("array<struct<hits:bigint,marked:bigint>>").alias("stats"),
+    )
 
     def fold(acc: Column, e: Column) -> Column:
-        m = acc["m"]
-        seq = e["sequence"]
-        replaced = _mark(m, e)
-        n_matches = ((F.length(m) - F.length(F.replace(m, seq, F.lit("")))) / F.length(seq)).cast("int")
-        n_marked = count_chars(replaced, EXON_SYMBOL) - count_chars(m, EXON_SYMBOL)
-        stat = F.struct(n_matches.alias("n"), n_marked.cast("long").alias("k"))
-        return F.struct(replaced.alias("m"), F.array_append(acc["stats"], stat).alias("stats"))
+        exon, size = e["sequence"], F.length(e["sequence"])
+        fresh = size - count_chars(exon, EXON_SYMBOL)
+
+        def state(m: Column) -> Column:
+            plus = count_chars(m, EXON_SYMBOL)
+            hits = F.when(fresh > 0, (plus - acc["plus"]) / fresh).otherwise((F.length(m) - F.length(F.replace(m, exon, F.lit("")))) / size)
+            stat = F.struct(hits.cast("long").alias("hits"), (plus - acc["plus"]).alias("marked"))
+            return F.struct(m.alias("m"), plus.alias("plus"), F.array_append(acc["stats"], stat).alias("stats"))
+
+        return F.transform(F.array(_mark(acc["m"], e)), state)[0]
 
     stats = F.aggregate("exons", step, fold)["stats"]
-    zipped = F.arrays_zip(F.col("exons").alias("e"), stats.alias("s"))
-    return genes.select(
-        "record_key", "gene_id", "sequence", F.posexplode(zipped).alias("exon_index", "z")
-    ).select(
+    placed = F.transform(
+        "exons",
+        lambda e: F.struct(
+            e["exon_id"].alias("exon_id"), F.length(e["sequence"]).alias("length"),
+            (F.instr(F.col("sequence"), e["sequence"]) - 1).alias("offset"),
+        ),
+    )
+    zipped = F.arrays_zip(placed.alias("e"), stats.alias("s"))
+    return genes.select("record_key", "gene_id", F.posexplode(zipped).alias("exon_index", "z")).select(
         "record_key",
         F.col("exon_index").cast("int").alias("exon_index"),
         "gene_id",
         F.col("z.e.exon_id").alias("exon_id"),
-        F.length("z.e.sequence").cast("int").alias("exon_length"),
-        (F.instr("sequence", F.col("z.e.sequence")) - 1).cast("int").alias("offset"),
-        F.col("z.s.n").alias("n_matches"),
-        F.col("z.s.k").alias("n_marked"),
+        F.col("z.e.length").cast("int").alias("exon_length"),
+        F.col("z.e.offset").cast("int").alias("offset"),
+        F.col("z.s.hits").cast("int").alias("n_matches"),
+        F.col("z.s.marked").alias("n_marked"),
     )
 
 
@@ -112,91 +127,114 @@ def mask_segments(masked: DataFrame) -> DataFrame:
     return segs.select("record_key", "seg_start", "gene_id", "seg_end", "seg_length")
 
 
-def exon_occurrences(genes: DataFrame) -> DataFrame:
-    """Every start of every exon sequence in its gene, overlapping starts included:
-    ``(record_key, start, end)``.
+def _mask_pieces(mask: Column) -> Column:
+    """The runs of a mask as pieces (see :func:`_compare_with_mask`), in a group of their own."""
+    return F.transform(
+        run_lengths(mask),
+        lambda run, k: F.struct(
+            F.lit(-1).alias("grp"), k.alias("k"), F.lit(0).cast("long").alias("at"), run["len"].alias("len"),
+            F.when(run["plus"], run["len"]).otherwise(0).cast("long").alias("width"),
+        ),
+    )
+
 
-    The sequence is split before each position where the exon begins (a
-    zero-width look-ahead), so piece lengths give the starts; a running sum
-    over the exploded lengths places them.
+def _exon_pieces() -> Column:
+    """Every start of every exon sequence in its gene, overlapping starts included, as pieces.
+
+    The sequence is split before each position where the exon begins (a zero-width look-ahead), so the lengths of
+    the parts give the starts.
     """
-    per_exon = genes.select(
-        "record_key", "sequence", F.posexplode(F.array_distinct(F.transform("exons", lambda e: e["sequence"]))).alias("ei", "ex")
-    )
-    pattern = F.concat(F.lit("(?="), regex_literal("ex"), F.lit(")"))
-    pieces = F.split(F.col("sequence"), pattern, -1)
-    lengths = per_exon.select(
-        "record_key",
-        "ei",
-        F.length("ex").alias("m"),
-        F.startswith("sequence", "ex").alias("at0"),
-        F.posexplode(F.transform(pieces, lambda p: F.length(p))).alias("k", "len"),
-    )
-    w = Window.partitionBy("record_key", "ei").orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
-    starts = lengths.select(
-        "record_key", "m", "k", "at0", F.coalesce(F.sum("len").over(w), F.lit(0)).alias("start")
-    ).filter((F.col("k") > 0) | F.col("at0"))
-    return starts.select("record_key", F.col("start").cast("long").alias("start"), (F.col("start") + F.col("m")).cast("long").alias("end"))
 
+    def parts(exon: Column, grp: Column) -> Column:
+        cut = F.split(F.col("sequence"), F.concat(F.lit("(?="), regex_literal(exon), F.lit(")")), -1)
+        return F.transform(
+            cut,
+            lambda part, k: F.struct(
+                grp.alias("grp"), k.alias("k"), F.lit(0).cast("long").alias("at"), F.length(part).alias("len"),
+                F.when((k > 0) | F.startswith(F.col("sequence"), exon), F.length(exon)).otherwise(0).cast("long").alias("width"),
+            ),
+        )
 
-def mask_vs_interval_union(masked: DataFrame) -> DataFrame:
-    """Compare the replacement mask with the union of all exon occurrences.
+    return F.flatten(F.transform(F.array_distinct(F.transform("exons", lambda e: e["sequence"])), parts))
 
-    A sweep over boundary events per gene: occurrence intervals and mask runs
-    each add +1 at their start and -1 at their end; between consecutive event
-    positions the two running depths say whether bases are covered, masked,
-    or both.
+
+def _interval_pieces(intervals: Column, length: Column) -> Column:
+    """Intervals ``(first, past)``, cut to the gene, as pieces; each is a group of its own."""
+
+    def piece(i: Column, grp: Column) -> Column:
+        first, past = F.greatest(i["first"], F.lit(0)), F.least(i["past"], length)
+        return F.struct(
+            grp.alias("grp"), F.lit(0).alias("k"), F.least(first, length).cast("long").alias("at"), F.lit(0).alias("len"),
+            F.greatest(past - first, F.lit(0)).cast("long").alias("width"),
+        )
+
+    return F.transform(intervals, piece)
+
+
+def _compare_with_mask(masked: DataFrame, pieces: Column) -> DataFrame:
+    """Per gene: bases, '+' bases, bases that ``pieces`` cover, and those only one of the two has.
+
+    A piece ``(grp, k, at, len, width)`` covers ``width`` bases from ``at`` plus the lengths of the earlier pieces of
+    its group. One generator a gene gives these small rows, so neither the gene nor its mask is copied. They are spread
+    by gene once; then a sweep over the ends of the pieces says how long each stretch is and what covers it.
     """
-    occ = exon_occurrences(masked)
-    runs = plus_segments(masked, "mask", ["record_key"])
-    events = (
-        occ.select("record_key", F.col("start").alias("x"), F.lit(1).alias("dc"), F.lit(0).alias("dm"))
-        .unionByName(occ.select("record_key", F.col("end").alias("x"), F.lit(-1).alias("dc"), F.lit(0).alias("dm")))
-        .unionByName(runs.select("record_key", F.col("seg_start").cast("long").alias("x"), F.lit(0).alias("dc"), F.lit(1).alias("dm")))
-        .unionByName(runs.select("record_key", F.col("seg_end").cast("long").alias("x"), F.lit(0).alias("dc"), F.lit(-1).alias("dm")))
-        .groupBy("record_key", "x")
-        .agg(F.sum("dc").alias("dc"), F.sum("dm").alias("dm"))
+    small = masked.select(
+        "record_key", "gene_id", F.length("sequence").cast("long").alias("n_bases"),
+        F.inline_outer(F.concat(_mask_pieces(F.col("mask")), pieces)),
+    ).repartition("record_key")
+    earlier = Window.partitionBy("record_key", "grp").orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.col("at") + F.coalesce(F.sum("len").over(earlier), F.lit(0))
+    placed = small.withColumn("start", start).withColumn("is_mask", F.col("grp") == -1)
+
+    def edge(x: Column, step: int) -> Column:
+        step = F.when(F.col("width") > 0, step).otherwise(0)
+        mask = F.when(F.col("is_mask"), step).otherwise(0)
+        return F.struct(x.alias("x"), mask.alias("dm"), (step - mask).alias("dc"))
+
+    edges = placed.select(
+        "record_key", "gene_id", "n_bases", F.inline(F.array(edge(F.col("start"), 1), edge(F.col("start") + F.col("width"), -1)))
     )
-    w = Window.partitionBy("record_key").orderBy("x")
-    swept = events.select(
-        "record_key",
-        (F.lead("x").over(w) - F.col("x")).alias("span"),
-        (F.sum("dc").over(w.rowsBetween(Window.unboundedPreceding, 0)) > 0).alias("cov"),
-        (F.sum("dm").over(w.rowsBetween(Window.unboundedPreceding, 0)) > 0).alias("msk"),
-    ).filter(F.col("span").isNotNull())
-    per_gene = swept.groupBy("record_key").agg(
-        F.sum(F.when(F.col("cov"), F.col("span")).otherwise(0)).alias("n_union"),
-        F.sum(F.when(F.col("cov") & ~F.col("msk"), F.col("span")).otherwise(0)).alias("n_union_only"),
-        F.sum(F.when(F.col("msk") & ~F.col("cov"), F.col("span")).otherwise(0)).alias("n_mask_only"),
+    depths = edges.groupBy("record_key", "gene_id", "n_bases", "x").agg(F.sum("dm").alias("dm"), F.sum("dc").alias("dc"))
+    along = Window.partitionBy("record_key").orderBy("x")
+    swept = depths.select(
+        "record_key", "gene_id", "n_bases",
+        (F.lead("x").over(along) - F.col("x")).alias("span"),
+        (F.sum("dm").over(along) > 0).alias("marked"),
+        (F.sum("dc").over(along) > 0).alias("covered"),
     )
-    base = masked.select(
-        "record_key", "gene_id",
-        F.length("sequence").cast("long").alias("n_bases"),
-        count_chars("mask", EXON_SYMBOL).alias("n_mask"),
+
+    def bases(which: Column, name: str) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col("span"))), F.lit(0)).cast("long").alias(name)
+
+    marked, covered = F.col("marked"), F.col("covered")
+    return swept.groupBy("record_key", "gene_id", "n_bases").agg(
+        bases(marked, "n_mask"), bases(covered, "n_covered"),
+        bases(covered & ~marked, "n_covered_only"), bases(marked & ~covered, "n_mask_only"),
     )
-    return base.join(per_gene, "record_key", "left").select(
-        "record_key", "gene_id", "n_bases", "n_mask",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("n_union", "n_union_only", "n_mask_only")],
+
+
+def mask_vs_interval_union(masked: DataFrame) -> DataFrame:
+    """Compare the replacement mask with the union of all exon occurrences."""
+    return _compare_with_mask(masked, _exon_pieces()).select(
+        "record_key", "gene_id", "n_bases", "n_mask", F.col("n_covered").alias("n_union"),
+        F.col("n_covered_only").alias("n_union_only"), "n_mask_only",
     )
 
 
-def agreement(a: Column, b: Column, chunk: int = 512) -> Column:
-    """Positions where two equally long strings hold the same character.
+def mask_vs_coordinates(masked: DataFrame, positions: DataFrame) -> DataFrame:
+    """Compare the replacement mask with exon coordinates on the chromosome, counted in reading direction.
 
-    Both strings are cut into chunks with one linear regex scan and compared
-    character by character inside each chunk, so the work stays linear in
-    length and no array longer than a chunk is built per character.
+    Repeated position rows count once; parts outside the gene, and rows of no known strand, cover nothing.
     """
-    pat = F.lit(f"(?s).{{1,{chunk}}}")
-    each = F.lit("(?s).")
-    pairs = F.arrays_zip(F.regexp_extract_all(a, pat, 0).alias("x"), F.regexp_extract_all(b, pat, 0).alias("y"))
-    per_chunk = F.transform(
-        pairs,
-        lambda p: F.size(
-            F.filter(
-                F.arrays_zip(F.regexp_extract_all(p["x"], each, 0).alias("u"), F.regexp_extract_all(p["y"], each, 0).alias("v")),
-                lambda q: q["u"] == q["v"],
-            )
-        ),
+    first = F.when(F.col("strand") == 1, F.col("exon_start") - F.col("gene_start")).when(
+        F.col("strand") == -1, F.col("gene_end") - F.col("exon_end")
+    )
+    interval = F.struct(first.alias("first"), (first + F.col("exon_end") - F.col("exon_start") + 1).alias("past"))
+    per_gene = positions.where(first.isNotNull()).groupBy("gene_id").agg(F.collect_set(interval).alias("intervals"))
+    placed = masked.join(per_gene, "gene_id", "left")
+    none = F.array().cast("array<struct<first:bigint,past:bigint>>")
+    intervals = _interval_pieces(F.coalesce("intervals", none), F.length("sequence"))
+    return _compare_with_mask(placed, intervals).select(
+        "record_key", "gene_id", "n_bases", F.col("n_covered").alias("n_annotated"), "n_mask",
+        F.col("n_covered_only").alias("n_annotated_only"), "n_mask_only",
     )
-    return F.aggregate(per_chunk, F.lit(0).cast("long"), lambda acc, n: acc + n)

@@ -119,11 +119,30 @@ def approx_distinct_frames(spark: SparkSession, data_dir: str, rsd: float = 0.01
 
 
 def position_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = train_frames(spark, data_dir)
-    return (
-        f.select("label", F.posexplode("features").alias("position", "token"))
-        .groupBy("label", F.col("position").cast("int").alias("position"), "token")
-        .agg(F.count("*").alias("n"))
+    """How often training frames with each label hold each symbol at each position."""
+    return FR.position_token_counts(sampling.train_genes(labelling.valid_masked(spark, data_dir)), RADIUS)
+
+
+def test_frames_seen_in_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per test gene: frames whose symbols also occur in a training frame, and in one with the same label.
+
+    Both sides are counted per content before they meet, so a frequent content is one row on the training side and one
+    row a gene on the test side.
+    """
+    masked = labelling.valid_masked(spark, data_dir)
+    known = split_frames(masked, "train", as_text=True).groupBy("frame_text").agg(
+        F.bool_or(F.col("label") == "+").alias("as_exon"), F.bool_or(F.col("label") == "-").alias("as_intron")
+    )
+    asked = split_frames(masked, "test", as_text=True).groupBy("record_key", "gene_id", "frame_text").agg(
+        F.count_if(F.col("label") == "+").alias("exon"), F.count_if(F.col("label") == "-").alias("intron")
+    )
+    both = asked.join(known, "frame_text", "left")
+    n = F.col("exon") + F.col("intron")
+    same = F.when(F.col("as_exon"), F.col("exon")).otherwise(0) + F.when(F.col("as_intron"), F.col("intron")).otherwise(0)
+    return both.groupBy("record_key", "gene_id").agg(
+        F.sum(n).alias("n_frames"),
+        F.sum(F.when(F.col("as_exon").isNotNull(), n).otherwise(0)).alias("n_seen"),
+        F.sum(same).alias("n_seen_same_label"),
     )
 
 

@@ -38,6 +38,11 @@ def mask_vs_interval_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.mask_vs_interval_union(valid_masked(spark, data_dir))
 
 
+def label_mask_vs_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per valid gene, the labels against the exon coordinates: bases that only one of the two calls exonic."""
+    return labels.mask_vs_coordinates(valid_masked(spark, data_dir), tables.exon_positions(spark, data_dir))
+
+
 def mask_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.mask_segments(valid_masked(spark, data_dir))
 

@@ -15,7 +15,7 @@ from exonframe.ml import models as M
 from exonframe.ml.indexer import SequenceIndexer, SequenceIndexerModel, rank_tokens
 from exonframe.operators import frames as FR
 from exonframe.operators import sampling
-from exonframe.plans import framing, labelling
+from exonframe.plans import framing, labelling, loading
 from exonframe.session import work_dir
 from exonframe.sources import tables
 
@@ -417,6 +417,55 @@ def predicted_segments(masks: DataFrame) -> DataFrame:
     )
 
 
+def exon_level_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per test gene: true and predicted exons, exact hits, true ones missed and predicted ones made up."""
+    return exon_hits(_predicted_and_true(spark, data_dir))
+
+
+def exon_hits(masks: DataFrame) -> DataFrame:
+    """Exons counted in ``both``, which tells for every base who calls it exonic, in one pass over it for each count.
+
+    A true exon is a run of ``B`` and ``T``, a predicted one of ``B`` and ``P``. They are the same exon where a run of
+    ``B`` has neither beside it, and an exon that the other side misses altogether has no ``B``.
+    """
+
+    def runs(pattern: str, name: str) -> Column:
+        return F.regexp_count("both", F.lit(pattern)).cast("long").alias(name)
+
+    return masks.select(
+        "record_key", "gene_id", runs("[BT]++", "n_true"), runs("[BP]++", "n_predicted"),
+        runs("(?<![BPT])B++(?![PT])", "n_exact"), runs("(?<![BT])T++(?!B)", "n_missed"), runs("(?<![BP])P++(?!B)", "n_false"),
+    )
+
+
+def splice_site_motifs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols around every true exon boundary, and around every predicted one of the test genes."""
+    true = labelling.valid_masked(spark, data_dir)
+    predicted = predicted_gene_masks(spark, data_dir).select("record_key", F.col("predicted_mask").alias("mask"))
+    guessed = sampling.test_genes(loading.load_valid_genes(spark, data_dir)).join(predicted, "record_key")
+    columns = ["gene_id", "sequence", "mask"]
+    return boundary_motifs(
+        true.select(F.lit("true").alias("source"), *columns).unionByName(
+            guessed.select(F.lit("predicted").alias("source"), *columns)
+        )
+    )
+
+
+def boundary_motifs(masked: DataFrame, r: int = framing.RADIUS) -> DataFrame:
+    """``(source, split, site, offset, symbol, n, share)`` of the ``r`` symbols on either side of exon boundaries.
+
+    An acceptor site begins an exon and a donor site ends one; the ends of a gene are neither.
+    """
+    groups = ["source", "split", "site"]
+    changes = FR.label_changes(sampling.split_genes(masked), r, keys=["source", "split"]).where("before != ' ' and after != ' '")
+    site = F.when(F.col("after") == "+", "acceptor").otherwise("donor")
+    same = changes.groupBy("source", "split", site.alias("site"), "around").agg(F.count("*").alias("times"))
+    counts = same.select(*groups, "times", F.posexplode(FR.chars(F.col("around"))).alias("k", "symbol")).groupBy(
+        *groups, (F.col("k") - r).alias("offset"), "symbol"
+    ).agg(F.sum("times").alias("n"))
+    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy(*groups, "offset")))
+
+
 def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each frame position adds to the decision tree, and how many splits test it."""
     _, _, _, tree = M.stages(fit_models(spark, data_dir))

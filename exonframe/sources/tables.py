@@ -45,3 +45,10 @@ def fasta_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "vocabularies")
+
+
+def exon_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where exons and their genes lie on the chromosome, without what only names the row."""
+    return read_table(spark, data_dir, "exon_positions").select(
+        "gene_id", "strand", "gene_start", "gene_end", "exon_start", "exon_end"
+    )
