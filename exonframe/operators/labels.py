@@ -62,13 +62,14 @@ def exon_mask_contribution(genes: DataFrame) -> DataFrame:
         exon, size = e["sequence"], F.length(e["sequence"])
         fresh = size - count_chars(exon, EXON_SYMBOL)
 
-        def state(m: Column) -> Column:
-            plus = count_chars(m, EXON_SYMBOL)
-            hits = F.when(fresh > 0, (plus - acc["plus"]) / fresh).otherwise((F.length(m) - F.length(F.replace(m, exon, F.lit("")))) / size)
-            stat = F.struct(hits.cast("long").alias("hits"), (plus - acc["plus"]).alias("marked"))
-            return F.struct(m.alias("m"), plus.alias("plus"), F.array_append(acc["stats"], stat).alias("stats"))
+        def state(x: Column) -> Column:
+            marked = x["plus"] - acc["plus"]
+            hits = F.when(fresh > 0, marked / fresh).otherwise((F.length(x["m"]) - F.length(F.replace(x["m"], exon, F.lit("")))) / size)
+            stat = F.struct(hits.cast("long").alias("hits"), marked.alias("marked"))
+            return F.struct(x["m"].alias("m"), x["plus"].alias("plus"), F.array_append(acc["stats"], stat).alias("stats"))
 
-        return F.transform(F.array(_mark(acc["m"], e)), state)[0]
+        after = F.transform(F.array(_mark(acc["m"], e)), lambda m: F.struct(m.alias("m"), count_chars(m, EXON_SYMBOL).alias("plus")))
+        return F.transform(after, state)[0]
 
     stats = F.aggregate("exons", step, fold)["stats"]
     placed = F.transform(
@@ -122,6 +123,29 @@ def plus_segments(df: DataFrame, text_col: str, keys: list[str]) -> DataFrame:
     )
 
 
+def with_segment_texts(genes: DataFrame, masks: DataFrame) -> DataFrame:
+    """Add ``exons`` to genes: the '+' runs of their masks as ``(seg_start, seg_end, sequence)`` in order, or none.
+
+    A gene is cut into short pieces once and each run is taken from the pieces it spans, so time grows with the
+    length of the gene and not with that times the number of runs.
+    """
+    size = 256
+    runs = plus_segments(masks, "mask", ["record_key"]).groupBy("record_key").agg(
+        F.array_sort(F.collect_list(F.struct("seg_start", "seg_end"))).alias("runs")
+    )
+
+    def cut(pieces: Column, run: Column) -> Column:
+        first, last = (F.floor(run[side] / size).cast("int") for side in ("seg_start", "seg_end"))
+        spanned = F.array_join(F.slice(pieces, first + 1, last - first + 1), "")
+        text = F.substr(spanned, run["seg_start"] - first * size + 1, run["seg_end"] - run["seg_start"])
+        return F.struct(run["seg_start"].alias("seg_start"), run["seg_end"].alias("seg_end"), text.alias("sequence"))
+
+    pieces = F.regexp_extract_all("sequence", F.lit(f"(?s).{{1,{size}}}"), 0)
+    known = F.coalesce("runs", F.array().cast("array<struct<seg_start:int,seg_end:int>>"))
+    exons = F.transform(F.array(pieces), lambda p: F.transform(known, lambda run: cut(p, run)))[0]
+    return genes.join(runs, "record_key", "left").withColumn("exons", exons).drop("runs")
+
+
 def mask_segments(masked: DataFrame) -> DataFrame:
     segs = plus_segments(masked, "mask", ["record_key", "gene_id"])
     return segs.select("record_key", "seg_start", "gene_id", "seg_end", "seg_length")

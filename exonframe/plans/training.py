@@ -6,14 +6,16 @@ frames (``count_if`` ratios), not one action per metric.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from exonframe.functions.strings import count_chars
+from exonframe.functions.strings import count_chars, hash_unit
 from exonframe.ml import models as M
 from exonframe.ml.indexer import SequenceIndexer, SequenceIndexerModel, rank_tokens
 from exonframe.operators import frames as FR
+from exonframe.operators import labels as LB
 from exonframe.operators import sampling
 from exonframe.plans import framing, labelling, loading
 from exonframe.session import work_dir
@@ -194,12 +196,16 @@ def fit_models(spark: SparkSession, data_dir: str, max_depth: int = 10, seed: in
     """The four stages fitted on the training frames, memoised per application, data and settings."""
     key = _fitted_key(spark, data_dir, "pipeline", max_depth, seed, r)
     if key not in _FITTED:
-        indexer = M.indexer_from_genes(framing.train_genes(spark, data_dir), r)
-        coder = M.label_coder_from_genes(sampling.train_genes(labelling.valid_masked(spark, data_dir)))
-        _FITTED[key] = M.fit(framing.train_frames(spark, data_dir, r), max_depth, seed, indexer=indexer, label_coder=coder)
+        _FITTED[key] = fit_on(sampling.train_genes(labelling.valid_masked(spark, data_dir)), r, max_depth, seed)
     return _FITTED[key]
 
 
+def fit_on(masked: DataFrame, r: int = framing.RADIUS, max_depth: int = 10, seed: int = 42) -> PipelineModel:
+    """The four stages fitted on all frames of labelled genes. No frame to fit on is an error."""
+    indexer, coder = M.indexer_from_genes(masked, r), M.label_coder_from_genes(masked)
+    return M.fit(FR.frames(masked, r), max_depth, seed, indexer=indexer, label_coder=coder)
+
+
 def naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted Naive Bayes parameters: one row per label code and frame position."""
     pipeline = fit_models(spark, data_dir)
@@ -358,8 +364,7 @@ def _predicted_and_true(spark: SparkSession, data_dir: str) -> DataFrame:
     """(record_key, gene_id, both): per test gene one character a base.
 
     ``B`` is an exon base predicted as one, ``P`` predicted only, ``T`` true only, ``-`` neither. The fitted
-    stages are saved and loaded in a new session first. Characters are assembled per chunk of positions and then
-    per gene, so no single sort sees all positions of a long gene.
+    stages are saved and loaded in a new session first.
     """
     path = work_dir(spark, "pipeline")
     M.save(fit_models(spark, data_dir), path)
@@ -370,6 +375,15 @@ def _predicted_and_true(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = loaded.transform(framing.test_frames(other, data_dir))
     predicted, true = F.col("dt_prediction") == plus_code, F.col("label") == "+"
     base = F.when(predicted & true, "B").when(predicted, "P").when(true, "T").otherwise("-")
+    return _assembled(scored, base, "both")
+
+
+def _assembled(scored: DataFrame, base: Column, name: str) -> DataFrame:
+    """One string a gene from one character a frame.
+
+    Characters are put together per chunk of positions and then per gene, so no single sort sees all positions of a
+    long gene.
+    """
     chunk = (F.col("pos") / F.lit(FR.DEFAULT_CHUNK)).cast("int")
     chars = scored.select("record_key", "gene_id", chunk.alias("chunk"), "pos", base.alias("c"))
 
@@ -377,7 +391,7 @@ def _predicted_and_true(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(order, text))), lambda x: x[text]), "")
 
     chunks = chars.groupBy("record_key", "gene_id", "chunk").agg(joined("pos", "c").alias("s"))
-    return chunks.groupBy("record_key", "gene_id").agg(joined("chunk", "s").alias("both"))
+    return chunks.groupBy("record_key", "gene_id").agg(joined("chunk", "s").alias(name))
 
 
 def predicted_gene_masks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -477,3 +491,75 @@ def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     joined = positions.join(splits, positions["position"] == splits["feature"], "left")
     return joined.select("position", "offset", "importance", F.coalesce("n", F.lit(0)).alias("n_splits"))
+
+
+def annotate_unannotated_genes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted exons of every gene without exon records, learned from all valid genes that have some.
+
+    The fitted stages and the predicted exons are written to the shared folder, and the exons are read back from there.
+    """
+    annotated = labelling.valid_masked(spark, data_dir).where(F.size("exons") > 0)
+    unannotated = loading.load_genes_with_exons(spark, data_dir).where(F.size("exons") == 0)
+    pipeline = fit_on(annotated)
+    folder = work_dir(spark, "annotation")
+    M.save(pipeline, f"{folder}/pipeline")
+    predict_exons(pipeline, unannotated).write.parquet(f"{folder}/exons")
+    return spark.read.parquet(f"{folder}/exons")
+
+
+def predict_exons(pipeline: PipelineModel, genes: DataFrame, r: int = framing.RADIUS) -> DataFrame:
+    """``(record_key, gene_id, n_bases, exons)``: the stretches of each gene that the tree calls exonic."""
+    indexer, coder, _, tree = M.stages(pipeline)
+    frames = FR.frames(LB.with_mask(genes), r).drop("label")
+    exonic = [F.col("dt_prediction") == float(code) for code, label in enumerate(coder.labels) if label == "+"]
+    base = F.when(exonic[0], "+").otherwise("-") if exonic else F.lit("-")
+    masks = _assembled(tree.transform(indexer.transform(frames)), base, "mask")
+    return LB.with_segment_texts(genes, masks).select(
+        "record_key", "gene_id", F.length("sequence").cast("long").alias("n_bases"), "exons"
+    )
+
+
+FOLD_SALT = "fold:42:"
+
+
+def tune_frame_radius(spark: SparkSession, data_dir: str, radii: tuple[int, ...] = (3, 10), folds: int = 3) -> DataFrame:
+    """Errors of both models at each radius, by cross-validation over the training genes; ``chosen`` marks the best.
+
+    Each fold is scored by stages fitted on the other folds. Two rows of counts a fit reach the driver.
+    """
+    fold = hash_unit(FOLD_SALT, "gene_id") % folds
+    genes = sampling.train_genes(labelling.valid_masked(spark, data_dir)).withColumn("fold", fold).persist()
+    rows = []
+    try:
+        present = [row["fold"] for row in genes.select("fold").distinct().collect()]
+        if not present:
+            raise ValueError("no training frames: the training split is empty")
+        for r in radii:
+            for held_out in present:
+                rest, asked = genes.where(F.col("fold") != held_out), genes.where(F.col("fold") == held_out)
+                rows += [(r, *row) for row in metrics_of(_lenient(fit_on(rest, r)).transform(FR.frames(asked, r))).collect()]
+    finally:
+        genes.unpersist()
+    return choose_radius(spark.createDataFrame(
+        rows, "radius int, model string, n_frames long, n_correct long, n_exon_frames long, n_exon_correct long"
+    ))
+
+
+def _lenient(pipeline: PipelineModel) -> PipelineModel:
+    """The same stages, leaving out frames with unknown symbols and giving unknown labels a code never predicted."""
+    indexer, coder, *models = pipeline.stages
+    return PipelineModel([indexer.copy().setHandleInvalid("skip"), coder.copy().setHandleInvalid("keep"), *models])
+
+
+def choose_radius(fold_counts: DataFrame) -> DataFrame:
+    """Sum counts over folds; the least error wins, then the smaller radius, then the model's name."""
+    totals = fold_counts.groupBy("radius", "model").agg(
+        F.sum("n_frames").alias("n_frames"), F.sum(F.col("n_frames") - F.col("n_correct")).alias("n_wrong"),
+        F.sum("n_exon_frames").alias("n_exon_frames"),
+        F.sum(F.col("n_exon_frames") - F.col("n_exon_correct")).alias("n_exon_wrong"),
+    ).withColumn("error", F.try_divide("n_wrong", "n_frames"))
+    best = Window.orderBy(F.asc_nulls_last("error"), "radius", "model")
+    return totals.select(
+        "radius", "model", "n_frames", "n_wrong", "error", "n_exon_frames", "n_exon_wrong",
+        (F.row_number().over(best) == 1).alias("chosen"),
+    )
