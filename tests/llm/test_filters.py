@@ -101,3 +101,12 @@ def test_reparameterised_questions_are_found(spark):
     kept = decontamination.drop_leaks(documents(spark, rows), questions)
     assert kept.count() == len(rows) - 2
     assert decontamination.find_leaks(documents(spark, []), questions).count() == 0
+
+
+def test_names_that_start_sentences_may_change(spark):
+    question = "Tom has 3 apples. Tom buys 4 more apples. How many apples does Tom have now?"
+    rows = [(1, question.replace("Tom", "Ann")), (2, "So: " + question), (3, question.replace("apples", "pears"))]
+    questions = spark.createDataFrame([(9, question)], "item_id long, text string")
+    found = decontamination.find_leaks(documents(spark, rows), questions).collect()
+    assert sorted(map(tuple, found)) == [(1, 9, 12, 12), (2, 9, 12, 12)]
+    assert [r["doc_id"] for r in decontamination.drop_leaks(documents(spark, rows), questions).collect()] == [3]
