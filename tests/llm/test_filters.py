@@ -110,3 +110,14 @@ def test_names_that_start_sentences_may_change(spark):
     found = decontamination.find_leaks(documents(spark, rows), questions).collect()
     assert sorted(map(tuple, found)) == [(1, 9, 12, 12), (2, 9, 12, 12)]
     assert [r["doc_id"] for r in decontamination.drop_leaks(documents(spark, rows), questions).collect()] == [3]
+
+
+def test_a_slot_that_disagrees_does_not_hide_a_question(spark):
+    pens = "Yesterday the old teacher bought 3 red pens and then 5 blue pens for the whole class."
+    long = ("In a small town 12 bakers sell bread at the market every morning while their children walk to the school "
+            "near the river, and 12 farmers bring milk before the sun is up over the hills.")
+    rows = [(1, pens.replace("3", "4").replace("5", "4")), (2, long.replace("12 farmers", "15 farmers"))]
+    questions = spark.createDataFrame([(8, pens), (9, long)], "item_id long, text string")
+    found = decontamination.find_leaks(documents(spark, rows), questions).collect()
+    assert sorted(tuple(r)[:2] for r in found) == [(1, 8), (2, 9)]
+    assert decontamination.drop_leaks(documents(spark, rows), questions).count() == 0
