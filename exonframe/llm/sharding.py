@@ -1,9 +1,9 @@
 """Dealing records to shards of nearly equal size by sampled splitters.
 
 Records are range-partitioned by a key. The splitters between the ranges are quantiles of a sample in
-which a record's chance grows with its size, so ranges hold similar numbers of bytes, not of rows. A
-range that still holds too much, as when many records share a key, is subdivided by a second key. The
-exact sizes of all ranges then place every record on one line from the first byte to the last, which is
+which a record's chance grows with its size, so ranges hold similar numbers of bytes, not of rows. A key
+whose records alone exceed a fair share gets a range of its own, and only that range is subdivided by a
+second key, so all other keys stay together. The exact sizes of all ranges then place every record on one line from the first byte to the last, which is
 cut into equal shards.
 """
 
@@ -48,8 +48,8 @@ def shard_by_size(records: DataFrame, key: str, size: str, shards: int, tie_colu
     """The rows of `records` with `shard` (int, from 0) and `slot` (long, gapless from 0 in each shard).
 
     `key` is a long and `size` a positive long, neither null. Shards follow the key's order; records
-    with equal keys stand together, ordered by `tie_columns`, and go to neighbouring shards where they
-    exceed one. Shard sizes differ by one record's size at most. Columns named shard or slot are
+    with equal keys stand together and go to neighbouring shards where they exceed one. They are ordered by
+    `tie_columns`, unless they exceed a fair share of all bytes. Shard sizes differ by one record's size at most. Columns named shard or slot are
     replaced. An empty table gives an empty result; of wholly equal rows each gets its own slot.
     """
     shared_checkpoints(records.sparkSession)
@@ -57,24 +57,32 @@ def shard_by_size(records: DataFrame, key: str, size: str, shards: int, tie_colu
     rows, total = records.agg(F.count("*"), F.sum(size)).first()
     ranges = max(shards, -(-rows // RANGE_ROWS))
     cuts = splitters(records.select(key, size, *tie_columns), key, size, ranges)
+
+    # Keys that exceed a fair share are fewer than the ranges.
+    fair = (total or 0) / ranges
+    heavy = records.groupBy(key).agg(F.sum(size).alias("load")).where(F.col("load") > fair).toPandas().sort_values(key)
+    heavy_keys = heavy[key].to_numpy(np.int64)
+    heavy_parts = np.ceil(heavy["load"].to_numpy(float) / (fair or 1.0)).astype(np.int64)
+    after = heavy_keys[heavy_keys < np.iinfo(np.int64).max] + 1
+    cuts = np.unique(np.concatenate([cuts, heavy_keys, after]))
     at = records.columns.index(key)
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.searchsorted(cuts, batch.column(at).to_numpy(zero_copy_only=False), side="right")
+            keys = batch.column(at).to_numpy(zero_copy_only=False)
+            parts = np.ones(len(keys), np.int64)
+            if len(heavy_keys):
+                nearest = np.minimum(np.searchsorted(heavy_keys, keys), len(heavy_keys) - 1)
+                parts = np.where(heavy_keys[nearest] == keys, heavy_parts[nearest], 1)
+            found = np.searchsorted(cuts, keys, side="right")
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(found, pa.int64())], names=[*batch.schema.names, "_range"]
+                [*batch.columns, pa.array(found, pa.int64()), pa.array(parts, pa.int64())],
+                names=[*batch.schema.names, "_range", "_parts"],
             )
 
-    located = records.mapInArrow(locate, records.withColumn("_range", F.lit(0).cast("long")).schema)
-
-    # An overfull range is dealt into as many parts as it has fair shares. One row per range is read.
-    fair = (total or 0) / ranges
-    loads = located.groupBy("_range").agg(F.sum(size).alias("load"))
-    parts = loads.select("_range", F.ceil(F.col("load") / F.lit(2 * fair or 1.0)).alias("_parts"))
-    divided = located.join(F.broadcast(parts), "_range").withColumn(
-        "_part", F.pmod(F.xxhash64(*tie_columns), F.col("_parts"))
-    )
+    none = F.lit(0).cast("long")
+    located = records.mapInArrow(locate, records.withColumns({"_range": none, "_parts": none}).schema)
+    divided = located.withColumn("_part", F.pmod(F.xxhash64(*tie_columns), F.col("_parts")))
 
     place = ["_range", "_part"]
     so_far = Window.orderBy(*place).rowsBetween(Window.unboundedPreceding, -1)  # one row per part of a range

@@ -65,3 +65,20 @@ def test_shards_are_even_and_gapless(spark):
     for s in range(8):
         assert sorted(r["slot"] for r in rows if r["shard"] == s) == list(range(sum(r["shard"] == s for r in rows)))
     assert sharding.shard_by_size(records.limit(0), "key", "size", 8, ["id"]).count() == 0
+
+
+def test_copies_beside_a_heavy_key_stay_together(spark):
+    # half of the bytes share key 500; every other key has ten records
+    records = spark.range(20000).select(
+        F.when(F.col("id") % 2 == 0, 500).otherwise(F.floor(F.col("id") / 2) % 1000).cast("long").alias("key"),
+        F.lit(10).cast("long").alias("size"), "id",
+    )
+    rows = sharding.shard_by_size(records, "key", "size", 20, ["id"]).collect()
+    assert len({r["id"] for r in rows}) == len(rows) == 20000
+    held = {}
+    for r in rows:
+        held.setdefault(r["key"], set()).add(r["shard"])
+    assert all(max(s) - min(s) < 2 for k, s in held.items() if k != 500)
+    assert max(held[500]) - min(held[500]) == len(held[500]) - 1
+    line = [r["key"] for r in sorted(rows, key=lambda r: (r["shard"], r["slot"]))]
+    assert line == sorted(line)
