@@ -125,3 +125,12 @@ def test_page_texts(spark):
     want = [(i, f"Story {i} tells of things in town {i}.") for i in (0, 0, 1, 2)]
     want += [(7, ""), (8, "only <text> here"), (9, "A & B Onetwo three"), (10, "Text cut of")]
     assert sorted((r["page_id"], r["text"]) for r in got) == want
+
+
+def test_a_sentence_on_two_of_many_pages_stays(spark):
+    foot = "Terms of use and privacy rules of this site apply to all of you readers."
+    quote = "He said that the old bridge over the river will never be built again."
+    texts = [f"Story {i} tells of things in town {i}." + (" " + quote if i < 2 else "") for i in range(40)]
+    rows = [(i, f"http://x.org/{i}", f"<div>{text}</div><p>{foot}</p>") for i, text in enumerate(texts)]
+    got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r["text"] for r in sorted(got, key=lambda r: r["page_id"])] == texts
