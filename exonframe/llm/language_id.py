@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from exonframe.llm.texts import Texts, map_texts
 
-#: Documents per language that fitting sees at most, and the characters it sees of each.
-TRAIN_DOCS, TRAIN_CHARS = 400, 4000
+#: Distinct texts per language that fitting sees at most.
+TRAIN_DOCS = 400
 #: Three-byte contexts that the trees keep, the most frequent first; rarer ones count as their two-byte ends.
 MAX_CONTEXTS = 8000
 
@@ -109,25 +109,30 @@ def _contexts(counts: Mapping[str, tuple[np.ndarray, np.ndarray]], base: int) ->
 
 
 def fit_on_sample(docs: DataFrame, language: str = "lang", text_column: str = "text", max_docs: int = TRAIN_DOCS) -> ContextTrees:
-    """Trees fitted on at most `max_docs` documents of each language, drawn by a hash of their text.
+    """Trees fitted on at most `max_docs` distinct texts of each language, drawn by their hash.
 
-    Only the drawn documents' first `TRAIN_CHARS` characters reach the driver. Rows without language or text
-    are left out.
+    Only the drawn texts reach the driver, as a whole. Rows without language or text are left out.
     """
-    start = F.substring(text_column, 1, TRAIN_CHARS).alias("_start")
-    drawn = Window.partitionBy("_language").orderBy("_draw", "_start")
-    rows = (
-        docs.select(F.col(language).alias("_language"), start, F.xxhash64(text_column).alias("_draw"))
-        .where("_language is not null and _start != ''")
-        .withColumn("_place", F.row_number().over(drawn))
+    known = docs.select(
+        F.col(language).alias("_language"), F.col(text_column).alias("_text"), F.xxhash64(text_column).alias("_draw")
+    ).where("_language is not null and _text != ''")
+    drawn = (
+        known.select("_language", "_draw")
+        .distinct()
+        .withColumn("_place", F.row_number().over(Window.partitionBy("_language").orderBy("_draw")))
         .where(F.col("_place") <= max_docs)
-        .orderBy("_language", "_place")
-        .select("_language", "_start")
+        .drop("_place")
+    )
+    rows = (
+        known.join(F.broadcast(drawn), ["_language", "_draw"])
+        .dropDuplicates(["_language", "_draw"])
+        .orderBy("_language", "_draw")
+        .select("_language", "_text")
         .collect()
     )
     texts: dict[str, list[bytes]] = {}
     for row in rows:
-        texts.setdefault(row["_language"], []).append(row["_start"].encode("utf-8", "surrogatepass"))
+        texts.setdefault(row["_language"], []).append(row["_text"].encode("utf-8", "surrogatepass"))
     return fit(texts)
 
 

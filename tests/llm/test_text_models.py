@@ -134,3 +134,12 @@ def test_a_sentence_on_two_of_many_pages_stays(spark):
     rows = [(i, f"http://x.org/{i}", f"<div>{text}</div><p>{foot}</p>") for i, text in enumerate(texts)]
     got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert [r["text"] for r in sorted(got, key=lambda r: r["page_id"])] == texts
+
+
+def test_languages_are_learnt_from_distinct_whole_texts(spark):
+    texts = ["the cat sat on the mat", "a dog ran " * 500 + "over by the quiet zoo", "birds fly south"]
+    rows = [("en", t) for t in texts for _ in range(5)] + [("en", None), (None, "no language")]
+    trees = language_id.fit_on_sample(spark.createDataFrame(rows, "lang string, text string"), max_docs=3)
+    whole = language_id.fit({"en": [t.encode() for t in texts]})
+    for data in (b"the quiet zoo", b"birds fly", b"the cat"):
+        np.testing.assert_allclose(trees.code_lengths(data), whole.code_lengths(data), rtol=1e-6)
