@@ -13,7 +13,9 @@ from exonframe.llm import (
     decontamination,
     html_text,
     language_id,
+    nearest_vectors,
     personal_data,
+    phrase_collocations,
     quality_classifier,
     quality_rules,
     sentence_pieces,
@@ -128,3 +130,14 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *map(count, personal_data.KINDS),
         F.sha2(listed("pattern_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, found among all."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return nearest_vectors.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language's documents."""
+    return phrase_collocations.collocations(_table(spark, data_dir, "documents"))
