@@ -14,10 +14,14 @@ starts. A reader can so fetch records in any order without scanning the file.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
+import sys
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -34,13 +38,18 @@ from exonframe.llm.texts import Texts, pieces
 from exonframe.session import shared_checkpoints
 
 MASK_DELTA = 0xA282EAD8
-#: Text chunks and words whose ids a worker keeps; beyond it the memory is cleared and filled anew.
-KNOWN_CHUNKS = 900_000
+#: Text chunks whose ids a worker keeps. Beyond it, those not used since half as many were added are dropped.
+KNOWN_CHUNKS = 1_600_000
 
 _HEAD = "<?Bq"  # has_id, width, document id
 # How a byte-level vocabulary cuts text into words before merging.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_SPACE_RUN = regex.compile(r"\s\s|^\s|\s$")
+# White space other than single blanks and line breaks, and the characters that give it away.
+_SPACES = "\t\v\f\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+_SPACE_RUN = re.compile(rf"[ \n{_SPACES}]{{2,}}|[{_SPACES}]")
+_RUN_SIGNS = ("  ", "\n\n", " \n", "\n ", *_SPACES)
+# Stand-ins for blanks and line breaks within runs; no valid text holds them.
+_HELD = {" ": "\udc20", "\n": "\udc0a"}
 _LOOSE_STOP = regex.compile(r"[.,] (?<![\p{L}\p{N}][.,] )")
 
 
@@ -51,12 +60,24 @@ def _byte_letters() -> dict[int, int]:
     return {b: b if b in printable else next(others) for b in range(256)}
 
 
+def _runs_apart(text: str) -> str:
+    """Marks runs of white space as chunks of their own; the word pattern leaves a run's last character to the next word."""
+
+    def apart(match: re.Match) -> str:
+        run, at_end = match.group(), match.end() == len(text)
+        held, last = (run, "") if at_end else (run[:-1], run[-1])
+        marked = " \r" + held.replace(" ", _HELD[" "]).replace("\n", _HELD["\n"]) if held else ""
+        return marked + (last if last in " \n" else f" \r{last} \r")
+
+    return _SPACE_RUN.sub(apart, text)
+
+
 class TokenCodec:
-    """Encodes whole texts with one byte-level BPE of the tokenizers library, given as its JSON text.
+    """Encodes whole texts with one tokenizer of the tokenizers library, given as its JSON text.
 
-    Texts are cut before single spaces and line breaks, where the vocabulary's word pattern always
-    cuts as well; the library's model encodes each new word once, and the ids of known chunks are
-    joined. Texts with runs of white space or special tokens go to the library whole.
+    A byte-level BPE cuts texts by a fixed word pattern first. Texts are therefore cut into chunks where the
+    pattern always cuts as well; the library's model encodes the words of each new chunk once, and the ids of known
+    chunks are joined. Texts with special tokens, and all texts of other kinds of tokenizers, go to the library whole.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -67,49 +88,60 @@ class TokenCodec:
         self.model = self.library.model
         self.width = 2 if self.library.get_vocab_size() <= 1 << 16 else 4
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        self.by_chunks = _cuts_by_the_word_pattern(json.loads(tokenizer_json))
         self.letters = _byte_letters()
         self.space = chr(self.letters[32])
-        self.chunks: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: Texts) -> list[bytes]:
         """The ids of each text as little-endian uint32; nothing for null and empty texts."""
-        if len(self.chunks) + len(self.words) > KNOWN_CHUNKS:
-            self.chunks, self.words = {}, {}
+        if len(self.known) > KNOWN_CHUNKS // 2:
+            self.known, self.older = {}, self.known
         return [self._encode(text) if text else b"" for text in texts]
 
     def _encode(self, text: str) -> bytes:
-        if _SPACE_RUN.search(text) or any(s in text for s in self.special):
+        if not self.by_chunks or any(s in text for s in self.special):
             return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        if any(sign in text for sign in _RUN_SIGNS):
+            text = _runs_apart(text)
         # a \r marks the chunks that have no space in front, such as the first
         marked = ("\r" + text).replace("\n", " \n")
         if not _LOOSE_STOP.search(marked):  # every stop and comma ends a word, and is a chunk of its own
             marked = marked.replace(". ", " \r. ").replace(", ", " \r, ")
         chunks = marked.split(" ")
-        known = self.chunks
+        known = self.known
         try:
             return b"".join(map(known.__getitem__, chunks))
         except KeyError:
             for chunk in set(chunks).difference(known):
-                known[chunk] = self._encode_chunk(chunk)
+                known[chunk] = self.older.get(chunk) or self._encode_chunk(chunk)
             return b"".join(map(known.__getitem__, chunks))
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        chunk = chunk[1:] if chunk[0] == "\r" else chunk if chunk[0] == "\n" else " " + chunk
-        if (chunk[0] == " " or chunk[0].isalpha()) and chunk[1:].isalpha():
-            return self._encode_word(chunk)  # one word of letters, as most are
-        return b"".join(map(self._encode_word, _WORDS.findall(chunk)))
+        if chunk.isalpha():
+            return self._encode_word(" " + chunk)  # one word of letters, as most are
+        text = chunk[1:] if chunk[:1] == "\r" else chunk if chunk[:1] == "\n" else " " + chunk
+        for space, held in _HELD.items():
+            text = text.replace(held, space)
+        words = _WORDS.findall(text)
+        if len(words) == 1:
+            return self._encode_word(words[0])
+        return b"".join(self.known.get(w[1:] if w[0] == " " else "\r" + w) or self._encode_word(w) for w in words)
 
     def _encode_word(self, word: str) -> bytes:
-        known = self.words.get(word)
-        if known is None:
-            if word.isascii() and word[1:].isalpha() and word[0] == " ":
-                spelled = self.space + word[1:]
-            else:
-                spelled = word.encode().decode("latin-1").translate(self.letters)
-            tokens = self.model.tokenize(spelled)
-            known = self.words[word] = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
-        return known
+        if word.isascii() and word[1:].isalpha() and word[0] == " ":
+            spelled = self.space + word[1:]
+        else:
+            spelled = word.encode().decode("latin-1").translate(self.letters)
+        return array("I", [token.id for token in self.model.tokenize(spelled)]).tobytes()
+
+
+def _cuts_by_the_word_pattern(tokenizer: dict) -> bool:
+    """Whether a tokenizer file describes a plain byte-level BPE that cuts texts by the pattern above."""
+    cutter, model = tokenizer.get("pre_tokenizer") or {}, tokenizer["model"]
+    plain = cutter.get("type") == "ByteLevel" and cutter.get("use_regex", True) and not cutter.get("add_prefix_space")
+    return bool(plain and model.get("type") == "BPE" and not tokenizer.get("normalizer") and not model.get("dropout") and sys.byteorder == "little")
 
 
 @lru_cache(maxsize=1)
