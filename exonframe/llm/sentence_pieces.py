@@ -5,13 +5,15 @@ on an agenda ordered by the piece's score; the best pair, the leftmost of equals
 neighbours join the agenda until it is empty. Characters outside the vocabulary become bytes.
 
 No piece reaches across the start of a word or a line break, so a text is encoded in such chunks and
-each worker keeps the codes of the chunks it has met. Every new chunk's codes are compared, in
-batches, with those of the sentencepiece library, which also turns codes back into text.
+each worker keeps the codes of the chunks it has met. New chunks of equal length are merged side by side in
+numpy, one pair of each at a time. Every new chunk's codes are compared, in batches, with those of the
+sentencepiece library, which also turns codes back into text.
 """
 
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Sequence
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -25,10 +27,11 @@ from pyspark.sql import DataFrame
 from exonframe.llm.texts import Texts, map_texts
 
 SPACE = "▁"
-#: Chunks whose codes a worker keeps; beyond it the memory is cleared and filled anew.
-KNOWN_CHUNKS = 400_000
-#: Longer chunks keep their agenda in a heap, which pays off only there.
+#: Chunks whose codes a worker keeps. Beyond it, those not used since half as many were added are dropped.
+KNOWN_CHUNKS = 1_600_000
+#: Longer chunks are merged one by one, with their agenda in a heap.
 _SHORT = 64
+_MERGED_AT_ONCE = 1 << 15
 
 
 class PieceCodec:
@@ -44,15 +47,44 @@ class PieceCodec:
         long_pieces = [p for p in self.ids if len(p) > 1]
         if not all(map(sp.is_byte, self.bytes)) or any(SPACE in p.lstrip(SPACE) or "\n" in p for p in long_pieces):
             raise ValueError("the model must have byte fallback, and no piece may run over a word's start or a line break")
-        self.known: dict[str, tuple[int, ...]] = {"": ()}
+        self._number_pairs(long_pieces)
+        self.known: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}
+
+    def _number_pairs(self, long_pieces: list[str]) -> None:
+        """Symbols are pieces under their codes and further characters; `pairs` lists which two make up a piece."""
+        symbols = dict(self.ids)
+        for char in sorted(set(chain.from_iterable(long_pieces)).difference(symbols)):
+            symbols[char] = self.library.get_piece_size() + len(symbols)
+        self.symbol_count = max(symbols.values()) + 2  # the last one stands for all other characters
+        self.symbol_of = np.full(0x110000, self.symbol_count - 1, np.int64)
+        for symbol, code in symbols.items():
+            if len(symbol) == 1:
+                self.symbol_of[ord(symbol)] = code
+        splits = [(p[:i], p[i:], code) for p, code in self.ids.items() for i in range(1, len(p)) if p[:i] in symbols and p[i:] in symbols]
+        pairs = np.array([symbols[a] * self.symbol_count + symbols[b] for a, b, _ in splits], np.int64)
+        order = np.argsort(pairs)
+        self.pairs = np.append(pairs[order], np.iinfo(np.int64).max)
+        self.joined = np.append(np.array([code for *_, code in splits], np.int64)[order], -1)
+        self.is_piece = np.zeros(self.symbol_count, bool)
+        self.is_piece[list(self.ids.values())] = True
+        self.score_of = np.full(self.symbol_count + 1, -np.inf)  # the last one is that of -1, no piece
+        self.score_of[list(self.ids.values())] = list(self.scores.values())
 
     def encode(self, texts: Texts) -> list[list[int]]:
         """The codes of whole texts, without begin or end codes; none for null and empty texts."""
+        return [np.frombuffer(codes, np.int32).tolist() for codes in self.encode_packed(texts)]
+
+    def encode_packed(self, texts: Texts) -> list[bytes]:
+        """The same codes as 32-bit integers in the machine's byte order."""
         chunked = [self._chunks(text) if text else [] for text in texts]
-        if len(self.known) > KNOWN_CHUNKS:
-            self.known = {"": ()}
-        self._learn(list(set(chain.from_iterable(chunked)).difference(self.known)))
-        return [list(chain.from_iterable(map(self.known.__getitem__, chunks))) for chunks in chunked]
+        if len(self.known) > KNOWN_CHUNKS // 2:
+            self.known, self.older = {"": b""}, self.known
+        new = set(chain.from_iterable(chunked)).difference(self.known)
+        again = new.intersection(self.older)
+        self.known.update((chunk, self.older[chunk]) for chunk in again)
+        self._learn(list(new - again))
+        return [b"".join(map(self.known.__getitem__, chunks)) for chunks in chunked]
 
     def decode(self, codes: Sequence[int]) -> str:
         return self.library.decode(codes)
@@ -65,24 +97,62 @@ class PieceCodec:
         return list(chain.from_iterable(map(_split_runs, words)))
 
     def _learn(self, chunks: list[str]) -> None:
-        codes = [self.merge(chunk) for chunk in chunks]
+        by_length: dict[int, list[str]] = {}
+        for chunk in chunks:
+            by_length.setdefault(len(chunk), []).append(chunk)
+        for length, alike in by_length.items():
+            for first in range(0, len(alike), _MERGED_AT_ONCE):
+                some = alike[first : first + _MERGED_AT_ONCE]
+                self._check_and_keep(some, self._merge_alike(some) if length <= _SHORT else [_packed(self.merge(c)) for c in some])
+
+    def _check_and_keep(self, chunks: list[str], codes: list[bytes]) -> None:
         # The library puts a space mark before a text. A chunk without one is therefore checked
         # after a line break, which is two codes of its own.
-        checked = self.library.encode([c[1:] if c[0] == SPACE and c != SPACE else "\n" + c for c in chunks], num_threads=1)
-        for chunk, own, theirs in zip(chunks, codes, checked):
-            if own != (theirs if chunk[0] == SPACE and chunk != SPACE else theirs[2:]):
-                raise ValueError(f"codes of {chunk!r} differ from the library's: {own}, {theirs}")
-            self.known[chunk] = tuple(own)
+        marked = [c[0] == SPACE and c != SPACE for c in chunks]
+        theirs = self.library.encode([c[1:] if m else "\n" + c for c, m in zip(chunks, marked)], num_threads=1)
+        for chunk, m, own, other in zip(chunks, marked, codes, theirs):
+            if own != _packed(other if m else other[2:]):
+                raise ValueError(f"codes of {chunk!r} differ from the library's: {np.frombuffer(own, np.int32)}, {other}")
+            self.known[chunk] = own
+
+    def _merge_alike(self, chunks: list[str]) -> list[bytes]:
+        """The codes of chunks of one length. Every step merges the best pair of each chunk that has one left."""
+        points = np.frombuffer("".join(chunks).encode("utf-32-le"), np.uint32).reshape(len(chunks), -1)
+        symbols, rows = self.symbol_of[points], np.arange(len(chunks))
+        codes = [b""] * len(chunks)
+        agenda = self._join(symbols[:, :-1], symbols[:, 1:])
+        while len(rows):
+            scores = self.score_of[agenda]
+            best = scores.argmax(axis=1) if agenda.shape[1] else np.zeros(len(rows), np.int64)
+            every = np.arange(len(rows))
+            going = scores[every, best] > -np.inf if agenda.shape[1] else np.zeros(len(rows), bool)
+            done, width = symbols[~going].astype(np.int32), 4 * symbols.shape[1]
+            packed, known = done.tobytes(), self.is_piece[done].all(axis=1).tolist()
+            for k, row in enumerate(rows[~going].tolist()):
+                codes[row] = packed[k * width : (k + 1) * width] if known[k] else _packed(self.merge(chunks[row]))
+            rows, symbols, agenda, best = rows[going], symbols[going], agenda[going], best[going]
+            if not len(rows):
+                break
+            every, at = np.arange(len(rows)), np.arange(symbols.shape[1] - 1)
+            made = agenda[every, best]
+            symbols = np.take_along_axis(symbols, at + (at > best[:, None]), axis=1)
+            symbols[every, best] = made
+            agenda = np.take_along_axis(agenda, at[:-1] + (at[:-1] >= best[:, None]), axis=1)
+            for has, pair in ((best > 0, best - 1), (best < agenda.shape[1], best)):
+                row, pair = every[has], pair[has]
+                agenda[row, pair] = self._join(symbols[row, pair], symbols[row, pair + 1])
+        return codes
+
+    def _join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The piece that two symbols make up, -1 for none."""
+        pairs = left * self.symbol_count + right
+        place = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[place] == pairs, self.joined[place], -1)
 
     def merge(self, chunk: str) -> list[int]:
-        """The chunk's codes, by merging pairs from the agenda."""
-        pieces = self._merge_short(chunk) if len(chunk) <= _SHORT else self._merge_long(chunk)
-        found = self.ids.get
-        codes = [found(piece) for piece in pieces]
-        if None not in codes:
-            return codes
-        codes = []
-        for piece in pieces:
+        """One chunk's codes; characters outside the vocabulary become bytes."""
+        codes: list[int] = []
+        for piece in self._merge_long(chunk):
             code = self.ids.get(piece)
             if code is None:
                 codes.extend(self.bytes[b] for b in piece.encode())
@@ -90,20 +160,6 @@ class PieceCodec:
                 codes.append(code)
         return codes
 
-    def _merge_short(self, chunk: str) -> list[str]:
-        score, never = self.scores.get, -np.inf
-        pieces = list(chunk)
-        agenda = [score(a + b, never) for a, b in zip(pieces, pieces[1:])]
-        while agenda and (best := max(agenda)) != never:
-            i = agenda.index(best)
-            pieces[i] += pieces.pop(i + 1)
-            agenda.pop(i)
-            if i:
-                agenda[i - 1] = score(pieces[i - 1] + pieces[i], never)
-            if i < len(agenda):
-                agenda[i] = score(pieces[i] + pieces[i + 1], never)
-        return pieces
-
     def _merge_long(self, chunk: str) -> list[str]:
         score = self.scores.get
         pieces: list[str | None] = list(chunk)
@@ -131,6 +187,10 @@ class PieceCodec:
         return [p for p in pieces if p is not None]
 
 
+def _packed(codes: list[int]) -> bytes:
+    return array("i", codes).tobytes()
+
+
 def _split_runs(word: str) -> list[str]:
     """The word cut before each run of space marks that follows another character."""
     cuts = [i for i in range(1, len(word)) if word[i] == SPACE != word[i - 1]]
@@ -162,12 +222,11 @@ def encode_and_decode(
         codec = _codec(model)
 
         def apply(texts: Texts) -> list[pa.Array]:
-            codes = codec.encode(texts)
+            codes = codec.encode_packed(texts)
             offsets = np.zeros(len(codes) + 1, np.int32)
-            np.cumsum([len(c) for c in codes], out=offsets[1:])
-            flat = np.fromiter(chain.from_iterable(codes), np.int32, offsets[-1])
-            decoded = [codec.decode(c) if c else "" for c in codes]
-            return [pa.ListArray.from_arrays(offsets, flat), pa.array(decoded, pa.string())]
+            np.cumsum([len(c) // 4 for c in codes], out=offsets[1:])
+            decoded = [codec.decode(np.frombuffer(c, np.int32).tolist()) if c else "" for c in codes]
+            return [pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(codes), np.int32)), pa.array(decoded, pa.string())]
 
         return apply
 
