@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -39,6 +39,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "exonframe", f"{name}-{uuid.uuid4().hex}")
 
 
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """The table written to a new folder under the checkpoint root and read from there.
+
+    Computed once, unlike a checkpoint, and never again when an executor is lost.
+    """
+    folder = work_dir(table.sparkSession, name)
+    table.write.parquet(folder)
+    return table.sparkSession.read.parquet(folder)
+
+
 def builder(app_name: str = "exonframe", master: str | None = None) -> SparkSession.Builder:
     """A builder with the settings the jobs are tuned for; the caller may add more."""
     b = (
