@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasHandleInvalid, HasInputCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,11 +87,14 @@ class SequenceIndexer(Estimator, _SequenceIndexerParams, DefaultParamsReadable,
         return rank_tokens(counts)
 
     def _fit(self, dataset: DataFrame) -> "SequenceIndexerModel":
-        rows = self.vocabulary_table(dataset).orderBy("code").select("token").collect()
+        return self.fitted(self.vocabulary_table(dataset))
+
+    def fitted(self, vocabulary: DataFrame) -> "SequenceIndexerModel":
+        """The fitted stage that keeps a ``(token, n, code)`` vocabulary; only that table reaches the driver."""
+        rows = vocabulary.orderBy("code").select("token", "n").collect()
         if not rows:
             raise ValueError("cannot fit a sequence indexer on no rows: the training data is empty")
-        model = SequenceIndexerModel(labels=[r["token"] for r in rows])
-        return self._copyValues(model)
+        return self._copyValues(SequenceIndexerModel(labels=[r["token"] for r in rows], counts=[r["n"] for r in rows]))
 
 
 class SequenceIndexerModel(Model, _SequenceIndexerParams, DefaultParamsReadable, DefaultParamsWritable):
@@ -99,11 +102,14 @@ class SequenceIndexerModel(Model, _SequenceIndexerParams, DefaultParamsReadable,
 
     labels = Param(Params._dummy(), "labels", "vocabulary; a token's code is its position", TypeConverters.toListString)
 
+    counts = Param(Params._dummy(), "counts", "how often each token occurred in the training data", TypeConverters.toList)
+
     @keyword_only
     def __init__(
         self,
         *,
         labels: list[str] | None = None,
+        counts: list[int] | None = None,
         inputCol: str | None = None,
         outputCol: str | None = None,
         handleInvalid: str = "error",
@@ -123,6 +129,11 @@ class SequenceIndexerModel(Model, _SequenceIndexerParams, DefaultParamsReadable,
     def getLabels(self) -> list[str]:
         return self.getOrDefault(self.labels)
 
+    def vocabulary_table(self, spark: SparkSession) -> DataFrame:
+        """The vocabulary that the stage was fitted with: ``(token, n, code)``."""
+        rows = [(token, int(n), code) for code, (token, n) in enumerate(zip(self.getLabels(), self.getOrDefault(self.counts)))]
+        return spark.createDataFrame(rows, "token string, n long, code int")
+
     def _code_map(self) -> Column:
         first: dict[str, int] = {}
         for i, token in enumerate(self.getLabels()):

@@ -67,12 +67,9 @@ def indexer_from_genes(train_genes: DataFrame, r: int, handle_invalid: str = "er
     counts over all frames; ranks follow :func:`indexer.rank_tokens`. Only the
     vocabulary, one row per distinct symbol, reaches the driver.
     """
-    rows = rank_tokens(FR.frame_token_counts(train_genes, r)).orderBy("code").select("token").collect()
-    if not rows:
-        raise ValueError("cannot fit a sequence indexer on no rows: the training data is empty")
-    return SequenceIndexerModel(
-        labels=[row["token"] for row in rows], inputCol=FEATURES, outputCol=INDEXED, handleInvalid=handle_invalid
-    )
+    stage = sequence_indexer(handle_invalid)
+    stage.check_schema(FR.frames(train_genes.withColumn("mask", F.lit(None).cast("string")), r).schema)
+    return stage.fitted(rank_tokens(FR.frame_token_counts(train_genes, r)))
 
 
 def label_table(masked_genes: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from exonframe.functions.strings import count_chars, hash_unit
 from exonframe.ml import models as M
-from exonframe.ml.indexer import SequenceIndexer, SequenceIndexerModel, rank_tokens
+from exonframe.ml.indexer import SequenceIndexer, SequenceIndexerModel
 from exonframe.operators import frames as FR
 from exonframe.operators import labels as LB
 from exonframe.operators import sampling
@@ -40,18 +40,12 @@ def fit_indexer(spark: SparkSession, data_dir: str, handle_invalid: str = "error
 
 
 def fit_sequence_indexer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The learned vocabulary ``(token, n, code)`` of the training frames, as a distributed count.
+    """The vocabulary ``(token, n, code)`` that the fitted indexer keeps.
 
-    Counts are taken per chunk of each training gene with frame multiplicities
-    as weights, which equals counting over every frame without building them.
-    Reading the result of an empty training split is an error.
+    Fitting checks the type of the frames' column and counts symbols per chunk of each training gene, with the number of
+    frames that hold them as weights, which equals counting over every frame. No training frames is an error.
     """
-    counts = FR.frame_token_counts(framing.train_genes(spark, data_dir), framing.RADIUS)
-    missing = F.raise_error(F.lit("no training frames: the training split is empty")).cast("string")
-    none = counts.agg(F.count("*").alias("tokens")).where("tokens = 0").select(
-        missing.alias("token"), F.lit(0).cast("long").alias("n"), F.lit(0).alias("code")
-    )
-    return rank_tokens(counts).unionByName(none)
+    return fit_indexer(spark, data_dir).vocabulary_table(spark)
 
 
 def _indexed(coded: DataFrame) -> DataFrame:
