@@ -22,8 +22,6 @@ from exonframe.llm.texts import Texts, map_texts
 
 #: Distinct texts per language that fitting sees at most.
 TRAIN_DOCS = 400
-#: Three-byte contexts that the trees keep, the most frequent first; rarer ones count as their two-byte ends.
-MAX_CONTEXTS = 8000
 
 _LETTER = re.compile(r"[^\W\d_]")
 _AT_ONCE = 1 << 20
@@ -76,9 +74,7 @@ def fit(texts: Mapping[str, Sequence[bytes]]) -> ContextTrees:
     bits = [np.full((1, base, len(languages)), 8.0)]
     place = np.zeros(1, np.int64)  # context of the order before -> its row in bits
     for order in range(4):
-        known, uses = _contexts(counts[order], base)
-        if order == 3 and len(known) > MAX_CONTEXTS:
-            known = np.sort(known[np.lexsort((known, -uses))[:MAX_CONTEXTS]])
+        known = np.unique(np.concatenate([grams // base for grams, _ in counts[order].values()] or [np.zeros(0, int)]))
         parents = place[known % base ** max(order - 1, 0)] if order else np.zeros(len(known), np.int64)
         above = np.concatenate(bits)[parents]
         table = np.zeros((len(known), base, len(languages)))
@@ -100,14 +96,6 @@ def fit(texts: Mapping[str, Sequence[bytes]]) -> ContextTrees:
     return ContextTrees(languages, symbol, node, np.concatenate(bits).astype(np.float32))
 
 
-def _contexts(counts: Mapping[str, tuple[np.ndarray, np.ndarray]], base: int) -> tuple[np.ndarray, np.ndarray]:
-    """All contexts of one order in ascending order, and how often they occur in all languages."""
-    grams = np.concatenate([g for g, _ in counts.values()] or [np.zeros(0, int)])
-    n = np.concatenate([c for _, c in counts.values()] or [np.zeros(0, int)])
-    known, which = np.unique(grams // base, return_inverse=True)
-    return known, np.bincount(which, n, len(known)) if len(known) else np.zeros(0)
-
-
 def fit_on_sample(docs: DataFrame, language: str = "lang", text_column: str = "text", max_docs: int = TRAIN_DOCS) -> ContextTrees:
     """Trees fitted on at most `max_docs` distinct texts of each language, drawn by their hash.
 
@@ -116,13 +104,11 @@ def fit_on_sample(docs: DataFrame, language: str = "lang", text_column: str = "t
     known = docs.select(
         F.col(language).alias("_language"), F.col(text_column).alias("_text"), F.xxhash64(text_column).alias("_draw")
     ).where("_language is not null and _text != ''")
-    drawn = (
-        known.select("_language", "_draw")
-        .distinct()
-        .withColumn("_place", F.row_number().over(Window.partitionBy("_language").orderBy("_draw")))
-        .where(F.col("_place") <= max_docs)
-        .drop("_place")
-    )
+    # The first of each part of a language, then the first of those: no task sees all of a language's texts.
+    drawn = known.select("_language", "_draw").distinct()
+    for part in ([F.pmod("_draw", F.lit(256))], []):
+        place = F.row_number().over(Window.partitionBy("_language", *part).orderBy("_draw"))
+        drawn = drawn.withColumn("_place", place).where(F.col("_place") <= max_docs).drop("_place")
     rows = (
         known.join(F.broadcast(drawn), ["_language", "_draw"])
         .dropDuplicates(["_language", "_draw"])

@@ -82,7 +82,7 @@ def _size(digits: re.Match) -> str:
 @lru_cache(maxsize=100_000)
 def shape(word: str) -> str:
     """Letters become A, runs of digits a letter for their length; other characters stay."""
-    return _DIGITS.sub(_size, _LETTERS.sub("A", word))[:24]
+    return _DIGITS.sub(_size, _LETTERS.sub("A", word))
 
 
 def features(words: Sequence[str]) -> list[list[str]]:

@@ -37,6 +37,9 @@ _SCALE = 1_000_000
 _BREAK = b"\xff"  # occurs in no UTF-8 text
 _BREAKS = bytes(0xFF if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
 _MAP_BITS = 26
+_PARTS = 64
+#: Languages whose texts a later round picks out by name; with more of them it reads all texts.
+_NAMED = 1000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _COUNTS = "lang string, phrase string, n long"
 
@@ -188,10 +191,17 @@ def _least_score(scored: DataFrame, wanted: int) -> DataFrame:
     return counts.withColumn("reached", reached).groupBy("lang").agg(F.coalesce(enough, F.lit(0)).alias("least"))
 
 
+def _with_language(phrases: DataFrame, languages: DataFrame, how: str = "inner") -> DataFrame:
+    """Joins rows of phrases with one row a language, which is repeated so that a large language is spread over tasks."""
+    part = F.pmod(F.xxhash64("phrase"), F.lit(_PARTS)).cast("int")
+    repeated = languages.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))))
+    return phrases.withColumn("_part", part).join(repeated, ["lang", "_part"], how).drop("_part")
+
+
 def _frontier(pairs: DataFrame, least: DataFrame, within_percent: int) -> DataFrame:
     """The pairs to extend: those whose extensions may reach their language's least score, and those that may
     begin a phrase around a pair that reaches it."""
-    bounded = pairs.join(least, "lang")
+    bounded = _with_language(pairs, least)
     reach = bounded.where(F.floor(F.col("a") * _SCALE / F.col("l")) + 1 >= F.col("least"))
     ends = bounded.where("score >= least").groupBy("lang", _part(1, 1).alias("last")).agg(F.min("a").alias("rarest"))
     around = pairs.withColumn("last", _part(2, 2)).join(ends, ["lang", "last"]).where(100 * F.col("a") >= within_percent * F.col("rarest"))
@@ -209,7 +219,7 @@ def _not_within(pairs: DataFrame, triples: DataFrame, within_percent: int) -> Da
 def _first_of_each(found: DataFrame, top: int) -> DataFrame:
     """The first `top` phrases of each language with their `rank`. Parts of a language are cut down first."""
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
-    in_part = F.row_number().over(Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(64))).orderBy(*order))
+    in_part = F.row_number().over(Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(_PARTS))).orderBy(*order))
     few = found.withColumn("rank", in_part).where(F.col("rank") <= top)
     return few.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
 
@@ -229,19 +239,20 @@ def collocations(
     texts = docs.select(F.coalesce(F.col(lang_column).cast("string"), F.lit("und")).alias("lang"), F.col(text_column).cast("string").alias("text"))
     counts = count_words_and_pairs(texts).where((F.col("n") >= min_count) | (F.col("phrase") == "")).checkpoint()
     pairs = _scored(counts.where("phrase like '% %'"), counts, 2).checkpoint()
-    settled, wanted = [], 2 * top
+    settled, wanted, asked = [], 2 * top, texts
     while not pairs.isEmpty():
         least = _least_score(pairs, wanted).checkpoint()
-        extended = texts.join(least, "lang", "left_semi")
-        triples = count_triples(extended, _frontier(pairs, least, within_percent)).where(F.col("n") >= min_count).checkpoint()
+        triples = count_triples(asked, _frontier(pairs, least, within_percent)).where(F.col("n") >= min_count).checkpoint()
         found = _not_within(pairs, triples, within_percent).unionByName(_scored(triples, counts, 3))
-        reached = found.join(least, "lang").where("score >= least").drop("least").checkpoint()
+        reached = _with_language(found, least).where("score >= least").drop("least").checkpoint()
         enough = reached.groupBy("lang").agg(F.count("*").alias("phrases"))
         done = least.join(enough, "lang", "left").where((F.col("least") == 0) | (F.col("phrases") >= top)).select("lang").checkpoint()
-        settled.append(reached.join(done, "lang", "left_semi"))
-        pairs, wanted = pairs.join(done, "lang", "left_anti").checkpoint(), 4 * wanted
+        settled.append(_with_language(reached, done, "left_semi"))
+        pairs, wanted = _with_language(pairs, done, "left_anti").checkpoint(), 4 * wanted
+        unsettled = [row["lang"] for row in pairs.select("lang").distinct().limit(_NAMED + 1).collect()]
+        asked = texts.where(F.col("lang").isin(unsettled)) if len(unsettled) <= _NAMED else texts
     total = counts.where("phrase = ''").select("lang", "n")
     if not settled:
         settled.append(_scored(counts.limit(0), counts, 2))
     best = _first_of_each(reduce(DataFrame.unionByName, settled), top)
-    return best.join(total, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return _with_language(best, total).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

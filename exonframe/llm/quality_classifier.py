@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from exonframe.llm.texts import Texts, map_texts
 
 STEP, HALF, FILTERS = 4, 256, 32
-#: Labelled documents that fitting sees at most, and the bytes it sees of each.
-TRAIN_DOCS, TRAIN_BYTES = 4000, 4096
-STEPS, BATCH, RATE = 400, 64, 0.01
+#: Labelled documents that fitting sees at most, each as a whole.
+TRAIN_DOCS = 4000
+STEPS, BATCH, RATE = 1600, 64, 0.01
 
 _SEGMENT = 512 * HALF
+_HALVES_AT_ONCE = 512
 _BITS = (np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * 2.0 - 1.0).astype(np.float32)
 
 
@@ -73,56 +74,70 @@ def fit(texts: Sequence[bytes], labels: Sequence[int], seed: int = 1) -> ByteNet
     )
     if not texts:
         return net
-    halves = TRAIN_BYTES // HALF
-    codes = np.zeros((len(texts), TRAIN_BYTES), np.uint8)
-    n_chunks = np.ones(len(texts), np.int64)
-    for row, text in enumerate(texts):
-        padded = _padded(text[:TRAIN_BYTES])
-        codes[row, : len(padded)] = padded
-        n_chunks[row] = len(padded) // HALF - 1
+    padded = [_padded(text) for text in texts]
     target = np.asarray(labels, np.float32)
     values = [net.filters, net.bias, net.weights, np.zeros(1, np.float32)]
     moments = [[np.zeros_like(v), np.zeros_like(v)] for v in values]
-    step, per_half = 0, HALF // STEP
+    step = 0
     while step < STEPS:
         order = random.permutation(len(texts))
         for rows in np.split(order, range(BATCH, len(order), BATCH)):
-            filters, bias, weights, offset = values
-            blocks = _BITS[codes[rows]].reshape(len(rows), -1, STEP * 8)
-            both = np.concatenate([blocks[:, :-1], blocks[:, 1:]], axis=2)
-            responses = np.full((len(rows), halves * per_half, FILTERS), -np.inf, np.float32)
-            responses[:, :-1] = both @ filters
-            # a document's last position would look past its end
-            responses[np.arange(len(rows)), (n_chunks[rows] + 1) * per_half - 1] = -np.inf
-            split = responses.reshape(len(rows), halves, per_half, FILTERS)
-            where = split.argmax(axis=2) + np.arange(halves)[None, :, None] * per_half
-            best = np.take_along_axis(responses, where, axis=1)
-            left = best[:, :-1] >= best[:, 1:]
-            where = np.where(left, where[:, :-1], where[:, 1:])
-            active = np.maximum(np.where(left, best[:, :-1], best[:, 1:]) + bias, 0)
-            share = (np.arange(halves - 1)[None] < n_chunks[rows, None]) / n_chunks[rows, None]
-            pooled = (active * share[:, :, None]).sum(axis=1)
-            error = (1 / (1 + np.exp(-np.clip(pooled @ weights + offset, -30, 30))) - target[rows]) / len(rows)
-            back = error[:, None, None] * share[:, :, None] * weights * (active > 0)
-            seen = both[np.arange(len(rows))[:, None, None], np.minimum(where, both.shape[1] - 1)]
-            slopes = [np.einsum("bcf,bcfk->kf", back, seen, optimize=True), back.sum(axis=(0, 1)),
-                      pooled.T @ error, error.sum(keepdims=True)]
             step += 1
+            rate = RATE * max(0, 1 - step / STEPS)
+            slopes = _slopes([padded[row] for row in rows], target[rows], *values)
             for value, slope, (mean, square) in zip(values, slopes, moments):
                 mean += 0.1 * (slope - mean)
                 square += 0.001 * (slope * slope - square)
-                value -= RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+                value -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
     return ByteNetwork(*values[:3], float(values[3][0]))
 
 
+def _slopes(
+    texts: list[np.ndarray], target: np.ndarray, filters: np.ndarray, bias: np.ndarray, weights: np.ndarray, offset: np.ndarray
+) -> list[np.ndarray]:
+    """The loss's slope along each group of values, over whole texts padded to halves of chunks.
+
+    The texts stand one after the other. Responses are worked out for a bounded number of halves at a time, and only
+    the strongest of each half are kept.
+    """
+    halves = np.array([len(text) // HALF for text in texts])
+    ends = np.cumsum(halves)
+    codes, per_half = np.concatenate([*texts, np.zeros(STEP, np.uint8)]), HALF // STEP
+    best, where = np.empty((ends[-1], FILTERS), np.float32), np.empty((ends[-1], FILTERS), np.int64)
+    for first in range(0, ends[-1], _HALVES_AT_ONCE):
+        last = min(first + _HALVES_AT_ONCE, ends[-1])
+        blocks = _BITS[codes[first * HALF : last * HALF + STEP]].reshape(-1, STEP * 8)
+        responses = (np.concatenate([blocks[:-1], blocks[1:]], axis=1) @ filters).reshape(last - first, per_half, FILTERS)
+        closing = ends[(ends > first) & (ends <= last)] - 1 - first
+        responses[closing, -1] = -np.inf  # a text's last position would look past its end
+        at = responses.argmax(axis=1)
+        best[first:last] = np.take_along_axis(responses, at[:, None], axis=1)[:, 0]
+        where[first:last] = at + np.arange(first, last)[:, None] * per_half
+
+    left = np.setdiff1d(np.arange(ends[-1]), ends - 1)  # each chunk is a half and the one after it
+    text_of = np.repeat(np.arange(len(texts)), halves - 1)
+    earlier = best[left] >= best[left + 1]
+    where = np.where(earlier, where[left], where[left + 1])
+    active = np.maximum(np.where(earlier, best[left], best[left + 1]) + bias, 0)
+    share = (1 / (halves - 1))[text_of, None].astype(np.float32)
+    pooled = np.add.reduceat(active * share, np.cumsum(halves - 1) - (halves - 1))
+    error = ((1 / (1 + np.exp(-np.clip(pooled @ weights + offset, -30, 30))) - target) / len(texts)).astype(np.float32)
+    back = error[text_of, None] * share * weights * (active > 0)
+    slope = np.zeros_like(filters)
+    for first in range(0, len(back), _HALVES_AT_ONCE):
+        part = slice(first, first + _HALVES_AT_ONCE)
+        seen = _BITS[codes[where[part, :, None] * STEP + np.arange(2 * STEP)]].reshape(-1, FILTERS, len(filters))
+        slope += np.einsum("cf,cfk->kf", back[part], seen, optimize=True)
+    return [slope, back.sum(axis=0), pooled.T @ error, error.sum(keepdims=True)]
+
+
 def fit_on_sample(
     docs: DataFrame, labels: DataFrame, label: str, key: str = "doc_id", text_column: str = "text",
     max_docs: int = TRAIN_DOCS,
 ) -> ByteNetwork:
     """A network fitted on at most `max_docs` labelled documents, drawn by a hash of their key.
 
-    Only the drawn documents' first `TRAIN_BYTES` characters reach the driver. Rows without key, label or
-    text are left out.
+    Only the drawn documents reach the driver, as a whole. Rows without key, label or text are left out.
     """
     drawn = (
         labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull())
@@ -131,15 +146,15 @@ def fit_on_sample(
         .limit(max_docs)
     )
     rows = (
-        docs.select(key, F.substring(text_column, 1, TRAIN_BYTES).alias("_start"))
+        docs.select(key, F.col(text_column).cast("string").alias("_text"))
         .join(F.broadcast(drawn), key)
-        .where(F.col("_start").isNotNull())
-        .select("_start", "_label")
-        .orderBy(F.xxhash64("_start"), "_label")
+        .where(F.col("_text").isNotNull())
+        .select("_text", "_label")
+        .orderBy(F.xxhash64("_text"), "_label")
         .limit(max_docs)
         .collect()
     )
-    return fit([r["_start"].encode("utf-8", "surrogatepass") for r in rows], [r["_label"] for r in rows])
+    return fit([r["_text"].encode("utf-8", "surrogatepass") for r in rows], [r["_label"] for r in rows])
 
 
 def score(docs: DataFrame, net: ByteNetwork, keep: Sequence[str] = ("doc_id",), text_column: str = "text") -> DataFrame:

@@ -10,8 +10,9 @@ import duckdb
 import numpy as np
 import pytest
 
-from builders import documents
+
 from exonframe.llm import nearest_vectors, phrase_collocations, spelling_variants
+from tests.llm.builders import documents
 
 SQL = os.path.join(os.path.dirname(phrase_collocations.__file__), "phrase_collocations.sql")
 

@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 from exonframe.llm import html_text, language_id, personal_data, quality_classifier
 from tests.llm.builders import ODD_TEXTS, documents
@@ -143,3 +144,39 @@ def test_languages_are_learnt_from_distinct_whole_texts(spark):
     whole = language_id.fit({"en": [t.encode() for t in texts]})
     for data in (b"the quiet zoo", b"birds fly", b"the cat"):
         np.testing.assert_allclose(trees.code_lengths(data), whole.code_lengths(data), rtol=1e-6)
+
+
+def test_elements_without_an_end_lose_no_text():
+    def text(source):
+        return " ".join(html_text.words_of(html_text.parse(source).article))
+
+    assert text("<article><p>One<p class='share'>Share this<p>Two<p>Three</article>") == "One Two Three"
+    assert text("<article><ul><li>One<li class=related>More</ul>Two</article>") == "One Two"
+    assert text("<article><p class='share-price'>One<p id=menu-of-the-day>Two<div class='share-bar left'>no</div></article>") == "One Two"
+
+
+def test_quality_is_learnt_from_the_ends_of_long_texts():
+    """Made-up texts that differ in their last part only, far beyond the first pages."""
+    good, bad = "a calm and steady text. " * 500, "a calm and steady text. " * 380 + "#### $$$$ " * 300
+    texts, labels = [good.encode(), bad.encode()] * 8, [1, 0] * 8
+    net = quality_classifier.fit(texts, labels)
+    assert net.probability(good.encode()) > 0.9 > 0.1 > net.probability(bad.encode())
+
+
+def test_slopes_equal_differences_of_the_loss():
+    draw = np.random.default_rng(2)
+    net = quality_classifier.fit([], [])
+    texts = [bytes(draw.integers(32, 127, n, np.uint8)) for n in (3, 700, 2600)]
+    target = np.array([1, 0, 1], np.float32)
+    weights = draw.standard_normal(len(net.weights)).astype(np.float32)
+
+    def loss(bias):
+        p = np.array([quality_classifier.ByteNetwork(net.filters, bias, weights, 0.1).probability(t) for t in texts])
+        return -np.mean(target * np.log(p) + (1 - target) * np.log(1 - p))
+
+    bias = np.full(len(weights), 0.2, np.float32)
+    slopes = quality_classifier._slopes([quality_classifier._padded(t) for t in texts], target, net.filters, bias, weights, np.full(1, 0.1, np.float32))
+    for k in range(0, len(bias), 7):
+        step = np.zeros_like(bias)
+        step[k] = 1e-2
+        assert slopes[1][k] == pytest.approx((loss(bias + step) - loss(bias - step)) / 2e-2, abs=2e-3)
