@@ -106,7 +106,7 @@ def fit_on_sample(docs: DataFrame, language: str = "lang", text_column: str = "t
     ).where("_language is not null and _text != ''")
     # The first of each part of a language, then the first of those: no task sees all of a language's texts.
     drawn = known.select("_language", "_draw").distinct()
-    for part in ([F.pmod("_draw", F.lit(256))], []):
+    for part in ([F.pmod("_draw", F.lit(16))], []):
         place = F.row_number().over(Window.partitionBy("_language", *part).orderBy("_draw"))
         drawn = drawn.withColumn("_place", place).where(F.col("_place") <= max_docs).drop("_place")
     rows = (
