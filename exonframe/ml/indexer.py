@@ -93,7 +93,7 @@ class SequenceIndexer(Estimator, _SequenceIndexerParams, DefaultParamsReadable,
         """The fitted stage that keeps a ``(token, n, code)`` vocabulary; only that table reaches the driver."""
         rows = vocabulary.orderBy("code").select("token", "n").collect()
         if not rows:
-            raise ValueError("cannot fit a sequence indexer on no rows: the training data is empty")
+            raise ValueError("cannot fit a sequence indexer: no training frames")
         return self._copyValues(SequenceIndexerModel(labels=[r["token"] for r in rows], counts=[r["n"] for r in rows]))
 
 
