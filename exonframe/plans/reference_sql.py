@@ -30,7 +30,7 @@ EXACT = [
     "fit_sequence_indexer", "index_frames", "index_frames_skip", "index_frames_given_vocabulary",
     "index_frames_fixed", "label_index", "indexer_params_roundtrip", "indexer_model_roundtrip",
     "skipped_test_frames", "majority_baseline_error", "ingest_gene_lines_stream", "ingest_exon_lines_stream",
-    "upsert_valid_genes", "overlapping_genes_and_exons",
+    "upsert_valid_genes", "overlapping_genes_and_exons", "find_genes_of_misfiled_exons",
 ]
 
 # Statements equal to the query up to floating-point rounding (sums in another order).
