@@ -245,17 +245,24 @@ def mask_vs_interval_union(masked: DataFrame) -> DataFrame:
     )
 
 
-def mask_vs_coordinates(masked: DataFrame, positions: DataFrame) -> DataFrame:
-    """Compare the replacement mask with exon coordinates on the chromosome, counted in reading direction.
+def annotated_intervals(positions: DataFrame) -> DataFrame:
+    """``(gene_id, intervals)``: the distinct exon intervals ``(first, past)`` of each gene, from 0 in reading direction.
 
-    Repeated position rows count once; parts outside the gene, and rows of no known strand, cover nothing.
+    Rows of no known strand are left out. Intervals may reach past the ends of their gene.
     """
     first = F.when(F.col("strand") == 1, F.col("exon_start") - F.col("gene_start")).when(
         F.col("strand") == -1, F.col("gene_end") - F.col("exon_end")
     )
     interval = F.struct(first.alias("first"), (first + F.col("exon_end") - F.col("exon_start") + 1).alias("past"))
-    per_gene = positions.where(first.isNotNull()).groupBy("gene_id").agg(F.collect_set(interval).alias("intervals"))
-    placed = masked.join(per_gene, "gene_id", "left")
+    return positions.where(first.isNotNull()).groupBy("gene_id").agg(F.collect_set(interval).alias("intervals"))
+
+
+def mask_vs_coordinates(masked: DataFrame, positions: DataFrame) -> DataFrame:
+    """Compare the replacement mask with exon coordinates on the chromosome, counted in reading direction.
+
+    Repeated position rows count once; parts outside the gene, and rows of no known strand, cover nothing.
+    """
+    placed = masked.join(annotated_intervals(positions), "gene_id", "left")
     none = F.array().cast("array<struct<first:bigint,past:bigint>>")
     intervals = _interval_pieces(F.coalesce("intervals", none), F.length("sequence"))
     return _compare_with_mask(placed, intervals).select(

@@ -31,6 +31,7 @@ EXACT = [
     "index_frames_fixed", "label_index", "indexer_params_roundtrip", "indexer_model_roundtrip",
     "skipped_test_frames", "majority_baseline_error", "ingest_gene_lines_stream", "ingest_exon_lines_stream",
     "upsert_valid_genes", "overlapping_genes_and_exons", "find_genes_of_misfiled_exons",
+    "repeated_regions",
 ]
 
 # Statements equal to the query up to floating-point rounding (sums in another order).
