@@ -28,7 +28,7 @@ from exonframe.llm.texts import Texts, map_texts
 
 SPACE = "▁"
 #: Chunks whose codes a worker keeps. Beyond it, those not used since half as many were added are dropped.
-KNOWN_CHUNKS = 1_600_000
+KNOWN_CHUNKS = 800_000
 #: Longer chunks are merged one by one, with their agenda in a heap.
 _SHORT = 64
 _MERGED_AT_ONCE = 1 << 15
