@@ -117,7 +117,8 @@ def _tiles(words: DataFrame, classes: int) -> DataFrame:
 def _compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
-            a, b = row["a"], row["b"]
+            # A tile is gathered anew for each side, maybe in another order, and `same` needs one order.
+            a, b = row["a"], row["a"] if row["same"] else row["b"]
             a_words, b_words = np.array(a["words"].split(" "), object), np.array(b["words"].split(" "), object)
             a_n, b_n = np.array(a["n"], np.int64), np.array(b["n"], np.int64)
             i, j = one_letter_apart(a_words, b_words, row["same"])

@@ -8,6 +8,7 @@ from collections import Counter
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 
@@ -81,6 +82,14 @@ def test_spelling_variants_equal_comparing_all_pairs(spark):
     assert sorted(map(tuple, got.collect())) == variants_by_hand(counts)
 
 
+def test_a_tile_gathered_in_two_orders_loses_no_pair():
+    words = ["house", "mouse", "horse"]
+    tiles = [{"words": " ".join(w), "n": [len(x) for x in w]} for w in (words, words[::-1])]
+    batch = pa.RecordBatch.from_pylist([{"a": tiles[0], "b": tiles[1], "same": True}])
+    pairs = [(r["word"], r["near"]) for found in spelling_variants._compare_tiles([batch]) for r in found.to_pylist()]
+    assert sorted(pairs) == [("horse", "house"), ("house", "horse"), ("house", "mouse"), ("mouse", "house")]
+
+
 def test_long_chains_of_forms_lead_to_the_last(spark):
     chain = ["aaaaa" + "b" * k for k in range(12)]
     text = " ".join(" ".join([word] * (3 << k)) for k, word in enumerate(chain))
