@@ -13,6 +13,7 @@ from collections import Counter
 import pytest
 
 from exonframe.ml import models as M
+from exonframe.operators import frames as FR
 from exonframe.plans import experiment, training
 
 
@@ -123,3 +124,13 @@ def test_experiment_report_agrees_with_the_parts(spark, small_dir, scored):
         assert r["error"] == pytest.approx(1 - right / len(scored))
         assert r["frame_size"] == 21
         assert r["n_distinct_train_frames"] <= r["n_train_frames"]
+
+
+def test_fitting_caches_few_frames_a_task(spark, monkeypatch):
+    genes = spark.createDataFrame(
+        [(f"f:{i}", f"G{i}", "ACGTTGCA" * 100, "++------" * 100) for i in range(20)], "record_key string, gene_id string, sequence string, mask string"
+    )
+    monkeypatch.setattr(FR, "CACHED_FRAMES_PER_TASK", 500)
+    monkeypatch.setattr(M, "fit", lambda frames, *args, **kwargs: frames)
+    sizes = training.fit_on(genes).rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert sum(sizes) == 16_000 and len(sizes) == 32
