@@ -7,10 +7,12 @@ recounted in Python from the scored rows.
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from exonframe.ml import models as M
 from exonframe.operators import frames as FR
@@ -131,6 +133,36 @@ def test_fitting_caches_few_frames_a_task(spark, monkeypatch):
         [(f"f:{i}", f"G{i}", "ACGTTGCA" * 100, "++------" * 100) for i in range(20)], "record_key string, gene_id string, sequence string, mask string"
     )
     monkeypatch.setattr(FR, "CACHED_FRAMES_PER_TASK", 500)
-    monkeypatch.setattr(M, "fit", lambda frames, *args, **kwargs: frames)
-    sizes = training.fit_on(genes).rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    monkeypatch.setattr(M, "fit", lambda chunks, *args, **kwargs: chunks)
+    sizes = training.fit_on(genes).rdd.mapPartitions(lambda rows: [sum(len(row["labels"]) for row in rows)]).collect()
     assert sum(sizes) == 16_000 and len(sizes) == 32
+
+
+def _coded_frames(genes, pipeline, r):
+    indexer, coder, _, _ = M.stages(pipeline)
+    return coder.transform(indexer.transform(FR.frames(genes, r)))
+
+
+def test_classifiers_learned_from_counts_equal_those_learned_from_frames(spark):
+    draw = random.Random(5)
+    rows = [
+        (f"f:{i}", "".join(draw.choices("ACGT\U0001d49c", (4, 3, 3, 2, 1), k=n)), "".join(draw.choices("+-", k=n)))
+        for i, n in enumerate((1, 5, 900, 1024, 1025, 2500))
+    ]
+    genes = spark.createDataFrame(rows, "record_key string, sequence string, mask string").withColumn("gene_id", F.col("record_key"))
+    pipeline = training.fit_on(genes, 2, max_depth=5)
+    frames = _coded_frames(genes, pipeline, 2).select(M.INDEXED, M.INDEXED_LABEL).cache()
+    _, _, bayes, tree = M.stages(pipeline)
+    assert tree.toDebugString.split("\n")[1:] == M.decision_tree(5).fit(frames).toDebugString.split("\n")[1:]
+    expected = M.naive_bayes().fit(frames)
+    assert bayes.pi.toArray() == pytest.approx(expected.pi.toArray())
+    assert bayes.theta.toArray().ravel() == pytest.approx(expected.theta.toArray().ravel())
+
+
+def test_fitting_keeps_no_frames(spark, monkeypatch):
+    genes = spark.createDataFrame([("f:1", "G1", "ACGTTGCA" * 500, "++------" * 500)], "record_key string, gene_id string, sequence string, mask string")
+    kept = []
+    persist = type(genes).persist
+    monkeypatch.setattr(type(genes), "persist", lambda table, *args: kept.append(table.count()) or persist(table, *args))
+    training.fit_on(genes)
+    assert kept == [4]
