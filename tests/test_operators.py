@@ -86,6 +86,11 @@ def test_frames_as_text_equal_joined_features(spark):
     assert text == feats
 
 
+def test_frames_are_cut_in_all_shuffle_partitions(spark):
+    genes = spark.createDataFrame([("f:1", "G1", "ACGT" * 2000, "-" * 8000)], "record_key string, gene_id string, sequence string, mask string")
+    assert FR.frames(genes, 10).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_negative_radius_is_rejected():
     with pytest.raises(ValueError):
         FR.check_radius(-1)
