@@ -91,6 +91,13 @@ def test_frames_are_cut_in_all_shuffle_partitions(spark):
     assert FR.frames(genes, 10).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_symbols_are_told_apart_once_a_chunk(spark):
+    genes = spark.createDataFrame([("g:1:0", "G1", "ACGT" * 100, "-+" * 200)], "record_key string, gene_id string, sequence string, mask string")
+    plan = FR.frames(genes, 10)._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("Generate explode(sequence(", 1)
+    assert "split(" not in above and "split(" in below
+
+
 def test_negative_radius_is_rejected():
     with pytest.raises(ValueError):
         FR.check_radius(-1)
