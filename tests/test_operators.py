@@ -98,6 +98,20 @@ def test_symbols_are_told_apart_once_a_chunk(spark):
     assert "split(" not in above and "split(" in below
 
 
+def test_coded_frames_equal_codes_of_their_symbols(spark):
+    genes = spark.createDataFrame([("g:1:0", "G1", "ACGTn" * 50, "-+" * 125)], "record_key string, gene_id string, sequence string, mask string")
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<int>")
+    def points(symbols):
+        seen.add(len(symbols))
+        return [ord(s) for s in symbols]
+
+    coded = {r["pos"]: r["features"] for r in FR.frames(genes, 2, code=points).collect()}
+    assert coded == {r["pos"]: [ord(s) for s in r["features"]] for r in FR.frames(genes, 2).collect()}
+    assert seen.value == 250 + 4 * 2  # two chunks, each with the symbols that its outer frames need
+
+
 def test_negative_radius_is_rejected():
     with pytest.raises(ValueError):
         FR.check_radius(-1)
